@@ -544,3 +544,173 @@ def anomaly_model_scores(spark: SparkSession, location: str) -> DataFrame:
 def series_error_weighted_mean(spark: SparkSession, location: str) -> DataFrame:
     """Per series and UTC day: error-weighted mean and combined error."""
     return series.series_error_weighted_mean(_obs(spark, location))
+
+
+# --- spooled archives and queue notifications -------------------------------
+
+def _archives(spark: SparkSession, location: str) -> DataFrame:
+    return read_table(spark, location, "spool_archives")
+
+
+def _members(spark: SparkSession, location: str) -> DataFrame:
+    return L.materialize(A.expand_archives(_archives(spark, location)))
+
+
+def expand_archives(spark: SparkSession, location: str) -> DataFrame:
+    """Every regular file of every spooled archive; unreadable archives flagged."""
+    return A.expand_archives(_archives(spark, location))
+
+
+def route_load_mode(spark: SparkSession, location: str) -> DataFrame:
+    """Per spooled archive: ``sync`` for ``df.*.tar.gz`` keys, else ``upsert``."""
+    return _archives(spark, location).select(
+        "archive_key", A.route_load_mode(F.col("archive_key")).alias("mode"))
+
+
+def _spool_delivery(spark: SparkSession, location: str) -> tuple[L.Delivery, DataFrame]:
+    members = _members(spark, location)
+    return L.Delivery(A.archive_listing(members), read_store(spark, location)), members
+
+
+def validate_spool(spark: SparkSession, location: str) -> DataFrame:
+    """Dry-run verdicts of every observation file inside every spooled archive."""
+    d, members = _spool_delivery(spark, location)
+    files = d.verdict.select(F.col("batch").alias("archive_key"), "file", "ok", "code", "row",
+                             "detail")
+    bad = A.unreadable(members).select(
+        "archive_key", F.lit(None).cast("string").alias("file"), F.lit(False).alias("ok"),
+        F.lit("bad_archive").alias("code"), F.lit(None).cast("int").alias("row"),
+        F.lit("archive cannot be decompressed or untarred").alias("detail"))
+    return files.unionByName(bad)
+
+
+def _archive_outcome(spark: SparkSession, location: str) -> DataFrame:
+    """Per archive: mode, readable, retired, and the reason and file if not."""
+    d, members = _spool_delivery(spark, location)
+    arch = _archives(spark, location).select(
+        "archive_key", A.route_load_mode(F.col("archive_key")).alias("mode"))
+    up = d.status("upsert").select("batch", "stem", "file", F.col("status").alias("s_up"))
+    sy = d.status("sync").select("batch", "stem", F.col("status").alias("s_sync"))
+    st = (up.join(sy, ["batch", "stem"])
+          .join(d.facts.select("batch", "stem", "code", "fault"), ["batch", "stem"])
+          .join(arch.withColumnRenamed("archive_key", "batch"), "batch")
+          .withColumn("status", F.when(F.col("mode") == "sync", F.col("s_sync"))
+                      .otherwise(F.col("s_up"))))
+    per = st.groupBy("batch").agg(
+        F.min(F.when(F.col("status") != "applied", F.lit(1)).otherwise(F.lit(0))).alias("_x"),
+        F.count(F.when(F.col("status") != "applied", 1)).alias("not_applied"),
+        F.max(F.col("status") == "blocked").alias("blocked"),
+        F.min(F.when(F.col("status") == "failed", F.struct(
+            "file", F.coalesce("code", "fault").alias("reason")))).alias("first"))
+    bad = A.unreadable(members).select("archive_key", F.lit(True).alias("unreadable"))
+    j = (arch.join(per.withColumnRenamed("batch", "archive_key"), "archive_key", "left")
+         .join(bad, "archive_key", "left"))
+    unread = F.coalesce(F.col("unreadable"), F.lit(False))
+    retired = ~unread & (F.coalesce(F.col("not_applied"), F.lit(0)) == 0)
+    reason = (F.when(unread, "bad_archive").when(F.col("blocked"), "missing_sidecar")
+              .otherwise(F.col("first.reason")))
+    file = F.when(unread | F.col("blocked"), F.lit(None).cast("string")).otherwise(
+        F.col("first.file"))
+    return j.select("archive_key", "mode", retired.alias("retired"), reason.alias("reason"),
+                    file.alias("file"))
+
+
+def retire_archives(spark: SparkSession, location: str) -> DataFrame:
+    """Per archive: whether it loaded completely and leaves the spool."""
+    return _archive_outcome(spark, location).select("archive_key", "retired")
+
+
+def archive_quarantine(spark: SparkSession, location: str,
+                       out_dir: str | None = None) -> DataFrame:
+    """Archives to set aside, with the reason; copies and reports are written.
+
+    Each listed archive is copied (its bytes) to ``rejects.parquet`` and its
+    verdict report to ``reports.parquet`` under a new output folder, so the
+    stream can go on past it.
+    """
+    outcome = _archive_outcome(spark, location).filter(~F.col("retired"))
+    listed = L.materialize(outcome.select("archive_key", "reason", "file"))
+    out = output_dir(spark, "quarantine", out_dir)
+    (_archives(spark, location).join(listed, "archive_key", "left_semi")
+     .write.mode("errorifexists").parquet(f"{out}/rejects.parquet"))
+    (validate_spool(spark, location).join(listed.select("archive_key"), "archive_key",
+                                          "left_semi")
+     .write.mode("errorifexists").parquet(f"{out}/reports.parquet"))
+    return listed
+
+
+def _messages(spark: SparkSession, location: str) -> DataFrame:
+    return read_table(spark, location, "queue_messages")
+
+
+def _first_receipts(spark: SparkSession, location: str) -> DataFrame:
+    """The earliest receipt of every message, decoded."""
+    decoded = A.filter_notifications(_messages(spark, location))
+    first = decoded.groupBy("message_id").agg(F.min(F.struct(
+        "received_at", "event", "bucket", "archive_key", "path", "created",
+        "event_time_raw")).alias("f"))
+    return first.select("message_id", "f.*")
+
+
+def filter_notifications(spark: SparkSession, location: str,
+                         out_dir: str | None = None) -> DataFrame:
+    """Decoded notifications, first record only, read from the queue as a stream."""
+    from obsflow.streaming.spool import run_filter_notifications
+    return run_filter_notifications(spark, location, output_dir(spark, "notices", out_dir))
+
+
+def dedup_notifications(spark: SparkSession, location: str,
+                        out_dir: str | None = None) -> DataFrame:
+    """One row per queue message (first receipt, receipts), as a streaming aggregation."""
+    from obsflow.streaming.spool import run_dedup_notifications
+    return run_dedup_notifications(spark, location, output_dir(spark, "dedup", out_dir))
+
+
+def notification_lag(spark: SparkSession, location: str) -> DataFrame:
+    """Delay between each object-created event and its first receipt."""
+    from obsflow.functions.timefmt import parse_rfc3339
+    first = _first_receipts(spark, location).filter("created")
+    t = parse_rfc3339(F.col("event_time_raw"))
+    return first.select(
+        "message_id", "archive_key", t["time"].alias("event_time"),
+        F.col("received_at").alias("first_received_at"),
+        ((F.unix_micros("received_at") - F.unix_micros(t["time"])) / F.lit(1e6))
+        .alias("lag_seconds"))
+
+
+def unmatched_notifications(spark: SparkSession, location: str) -> DataFrame:
+    """Created notifications naming no spooled archive (or another bucket)."""
+    created = A.filter_notifications(_messages(spark, location)).filter("created")
+    spool = _archives(spark, location).select("bucket", "archive_key")
+    miss = created.join(spool, ["bucket", "archive_key"], "left_anti")
+    return miss.groupBy("message_id").agg(F.min(F.struct("bucket", "archive_key")).alias("m")) \
+        .select("message_id", "m.bucket", "m.archive_key")
+
+
+def queue_driven_load(spark: SparkSession, location: str, out_dir: str | None = None) -> DataFrame:
+    """The observation table after loading every archive the queue announces.
+
+    Messages act in (first receipt, message ID) order; redeliveries are
+    skipped; only created events whose archive exists and is readable load,
+    each as one directory in the mode its key names.  The whole sequence is
+    applied in one set-based merge (see :mod:`obsflow.operators.merge`), so
+    a stopped job leaves the old tables and a rerun gives the same result.
+    """
+    store = read_store(spark, location)
+    first = _first_receipts(spark, location).filter("created")
+    spool = _archives(spark, location).select("bucket", "archive_key", "content")
+    acts = first.join(spool.select("bucket", "archive_key"), ["bucket", "archive_key"])
+    plan = acts.select(
+        F.concat_ws("|", "message_id", "archive_key").alias("batch"), "archive_key",
+        F.unix_micros("received_at").alias("seq"),
+        A.route_load_mode(F.col("archive_key")).alias("mode"))
+    needed = spool.join(acts.select("archive_key").distinct(), "archive_key", "left_semi")
+    members = L.materialize(A.expand_archives(needed))
+    listing = (A.archive_listing(members).withColumnRenamed("batch", "archive_key")
+               .join(plan.select("batch", "archive_key"), "archive_key")
+               .select(F.concat_ws("/", "batch", F.expr(
+                   "substring(path, length(archive_key) + 2)")).alias("path"),
+                       "batch", "modified", "length", "content"))
+    d = L.Delivery(listing, store)
+    result = L.load(d, store, plan.select("batch", "seq", "mode"))
+    return L.write_load(result, output_dir(spark, "queue-load", out_dir), [location]).observation

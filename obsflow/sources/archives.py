@@ -108,3 +108,17 @@ def filter_notifications(messages: DataFrame) -> DataFrame:
         F.concat(F.lit("s3://"), bucket, F.lit("/"), key).alias("path"),
         F.coalesce(event.startswith("ObjectCreated:"), F.lit(False)).alias("created"),
         F.col("r.eventTime").alias("event_time_raw"))
+
+
+def dedup_notifications(messages: DataFrame) -> DataFrame:
+    """One row per message: first receipt, receipts, largest receive count, body.
+
+    A plain aggregation, so it runs as a stateful streaming aggregation too
+    (state per message ID, kept in the checkpoint).
+    """
+    first = F.min(F.struct("received_at", "body"))
+    return (messages.groupBy("message_id").agg(
+        first.alias("f"), F.count(F.lit(1)).alias("receipts"),
+        F.max("receive_count").alias("max_receive_count"))
+        .select("message_id", F.col("f.received_at").alias("first_received_at"), "receipts",
+                "max_receive_count", F.col("f.body").alias("body")))

@@ -116,3 +116,53 @@ def store_integrity_report(store: Store) -> DataFrame:
     fk = check_foreign_keys(store).select(
         "table_name", F.concat(F.lit("fk:"), "fk").alias("rule"), "key_text", "n")
     return nn.unionByName(uq).unionByName(fk)
+
+
+# DuckDB SQL stating what the checks above return, built from the declared
+# schemas and keys; the tests compare each check with its statement.
+def _sql_key_text(cols: list[str], table: str) -> str:
+    parts = []
+    for c in cols:
+        if c == "time":
+            parts.append(f"strftime(timezone('UTC', {c}), '%Y-%m-%dT%H:%M:%S.%fZ')")
+        else:
+            parts.append(f"coalesce(CAST({c} AS VARCHAR), '')")
+    return " || '|' || ".join(parts)
+
+
+CHECK_REQUIRED_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM (SELECT '{t}' AS table_name, '{c}' AS column_name, "
+    f"count(*) FILTER (WHERE {c} IS NULL) AS n FROM {t}) WHERE n > 0"
+    for t in STORED_TABLES for c in TABLES[t].fieldNames())
+
+CHECK_UNIQUE_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{','.join(cols)}' AS key_columns, "
+    f"{_sql_key_text(cols, t)} AS key_text, count(*) AS n "
+    f"FROM {t} GROUP BY {', '.join(cols)} HAVING count(*) > 1"
+    for t, cols in UNIQUE_KEYS)
+
+_FOREIGN_KEYS = [
+    ("obs_type", "obs_type.unit_pk->unit", ["unit_pk"], "SELECT unit_pk FROM unit"),
+    ("type_method", "type_method.type_pk->obs_type", ["type_pk"], "SELECT type_pk FROM obs_type"),
+    ("type_method", "type_method.method_pk->obs_method", ["method_pk"],
+     "SELECT method_pk FROM obs_method"),
+    ("obs_sample", "obs_sample.system_pk->obs_system", ["system_pk"],
+     "SELECT system_pk FROM obs_system"),
+    ("observation", "observation.site_id->site", ["site_id"], "SELECT site_id FROM site"),
+    ("observation", "observation.type_id->obs_type", ["type_id"], "SELECT type_id FROM obs_type"),
+    ("observation", "observation.method_id->obs_method", ["method_id"],
+     "SELECT method_id FROM obs_method"),
+    ("observation", "observation.(system_id,sample_id)->obs_sample", ["system_id", "sample_id"],
+     "SELECT y.system_id, s.sample_id FROM obs_sample s JOIN obs_system y "
+     "ON s.system_pk = y.system_pk"),
+]
+
+CHECK_FOREIGN_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{fk}' AS fk, {_sql_key_text(cols, t)} AS key_text, "
+    f"count(*) AS n FROM {t} c WHERE NOT EXISTS (SELECT 1 FROM ({parent}) p WHERE "
+    + " AND ".join(f"p.{k} = c.{k}" for k in cols)
+    + f") GROUP BY {', '.join(cols)}"
+    for t, fk, cols, parent in _FOREIGN_KEYS)
+
+SCAN_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in STORED_TABLES)

@@ -100,3 +100,11 @@ def resolve_keys_lenient(rows: DataFrame, site: DataFrame, store) -> DataFrame:
          .join(methods, "method_id").join(types, "type_id"))
     return j.select("batch", "file", "row", "site_pk", "type_pk", "method_pk", "sample_pk",
                     "time", "value", "error")
+
+
+# DuckDB SQL stating what distinct_lookups returns.
+DISTINCT_LOOKUPS_SQL = """
+SELECT y.system_id, s.sample_id, min(s.sample_pk) AS sample_pk, count(*) AS candidates
+FROM obs_sample s JOIN obs_system y ON s.system_pk = y.system_pk
+GROUP BY y.system_id, s.sample_id
+"""

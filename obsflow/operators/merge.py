@@ -28,8 +28,12 @@ from obsflow.operators.keys import number_rows
 from obsflow.schemas import OBS_COLUMNS, OBS_KEY, SITE_COLUMNS
 
 SCOPE = ["site_id", "type_id"]
-STORED_ORDER = F.struct(F.lit(-1).cast("long").alias("seq"), F.lit("").alias("batch"),
-                        F.lit("").alias("file"), F.lit(-1).alias("row"))
+
+
+def stored_order() -> F.Column:
+    """Order of stored rows: before every delivered row."""
+    return F.struct(F.lit(-1).cast("long").alias("seq"), F.lit("").alias("batch"),
+                    F.lit("").alias("file"), F.lit(-1).alias("row"))
 
 
 def load_order(seq: F.Column | int = 0) -> F.Column:
@@ -82,7 +86,7 @@ def apply_rows(existing: DataFrame, rows: DataFrame) -> DataFrame:
                     | ((F.col("mode") == "sync") & (F.col("order") == F.col("cut"))))
             .select(*OBS_COLUMNS, row_order().alias("o")))
     stored = (existing.join(cuts.select(*SCOPE), SCOPE, "left_anti")
-              .select(*OBS_COLUMNS, STORED_ORDER.alias("o")))
+              .select(*OBS_COLUMNS, stored_order().alias("o")))
     both = stored.unionByName(kept)
     best = F.max(F.struct("o", "value", "error"))
     return (both.groupBy(*OBS_KEY).agg(best.alias("w"))

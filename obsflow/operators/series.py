@@ -375,3 +375,145 @@ def anomaly_model_scores(obs: DataFrame, obs_type: DataFrame) -> DataFrame:
     return scored.select(*OBS_COLUMNS, F.col("name").alias("type_name"),
                          F.col("z").alias("deviation"), score.alias("anomaly_score"),
                          (score > 1.0).alias("is_anomaly"))
+
+
+# DuckDB SQL stating what the reports above return, over the stored tables
+# registered as views under their names; the tests compare each report with
+# its statement.
+_SER = "site_id, type_id, method_id, system_id, sample_id"
+_DISTINCT_OBS = f"(SELECT DISTINCT {_SER}, time, value, error FROM observation)"
+
+SERIES_INVENTORY_SQL = f"""
+SELECT {_SER}, count(*) AS n_rows, min(time) AS first_time, max(time) AS last_time,
+       min(value) AS min_value, max(value) AS max_value, avg(value) AS mean_value,
+       avg(error) AS mean_error
+FROM {_DISTINCT_OBS} GROUP BY {_SER}
+"""
+
+LATEST_OBSERVATION_PER_SERIES_SQL = f"""
+SELECT {_SER}, time, value, error FROM (
+  SELECT *, row_number() OVER (PARTITION BY {_SER}
+                               ORDER BY time DESC, value DESC, error DESC) AS rn
+  FROM observation) WHERE rn = 1
+"""
+
+DAILY_SERIES_MEAN_SQL = f"""
+SELECT {_SER}, CAST(timezone('UTC', time) AS DATE) AS day, count(*) AS n,
+       avg(value) AS mean_value, min(value) AS min_value, max(value) AS max_value,
+       avg(error) AS mean_error
+FROM {_DISTINCT_OBS} GROUP BY {_SER}, day
+"""
+
+SERIES_GAPS_SQL = f"""
+SELECT {_SER}, prev AS gap_start, time AS gap_end,
+       (epoch_us(time) - epoch_us(prev)) / 86400000000.0 AS gap_days
+FROM (SELECT {_SER}, time, lag(time) OVER (PARTITION BY {_SER} ORDER BY time) AS prev
+      FROM (SELECT DISTINCT {_SER}, time FROM observation))
+WHERE prev IS NOT NULL AND epoch_us(time) - epoch_us(prev) > 604800000000
+"""
+
+SITE_TYPE_COVERAGE_SQL = f"""
+SELECT c.site_id, c.type_id, s.site_name, c.n_series, c.n_rows, c.first_time, c.last_time
+FROM (SELECT site_id, type_id,
+             count(DISTINCT (method_id, system_id, sample_id)) AS n_series,
+             count(*) AS n_rows, min(time) AS first_time, max(time) AS last_time
+      FROM {_DISTINCT_OBS} GROUP BY site_id, type_id) c
+LEFT JOIN (SELECT site_id, min(name) AS site_name FROM site GROUP BY site_id) s
+  ON c.site_id = s.site_id
+"""
+
+STALE_SERIES_SQL = f"""
+WITH last AS (SELECT {_SER}, max(time) AS last_time FROM observation GROUP BY {_SER}),
+     top AS (SELECT max(time) AS as_of FROM observation)
+SELECT {_SER}, last_time, (epoch_us(as_of) - epoch_us(last_time)) / 86400000000.0 AS days_silent
+FROM last, top
+WHERE epoch_us(as_of) - epoch_us(last_time) > 2592000000000
+"""
+
+MONTHLY_COUNTS_BY_TYPE_SQL = f"""
+SELECT c.type_id, c.month, u.unit_symbol, c.n_rows, c.n_series, c.n_sites
+FROM (SELECT type_id, strftime(timezone('UTC', time), '%Y-%m') AS month, count(*) AS n_rows,
+             count(DISTINCT (site_id, method_id, system_id, sample_id)) AS n_series,
+             count(DISTINCT site_id) AS n_sites
+      FROM {_DISTINCT_OBS} GROUP BY type_id, month) c
+LEFT JOIN (SELECT t.type_id, min(u.symbol) AS unit_symbol
+           FROM obs_type t JOIN unit u ON t.unit_pk = u.unit_pk GROUP BY t.type_id) u
+  ON c.type_id = u.type_id
+"""
+
+SERIES_WINDOW_EXTRACT_SQL = """
+SELECT DISTINCT time, value, error FROM observation
+WHERE site_id = 'ZQH1' AND type_id = 'u' AND method_id = 'rtk-hr' AND system_id = 'none'
+  AND sample_id = 'none'
+  AND time >= TIMESTAMPTZ '2023-02-01 00:00:00+00' AND time < TIMESTAMPTZ '2023-03-01 00:00:00+00'
+"""
+
+STORE_SECOND_DUPLICATES_SQL = f"""
+SELECT {_SER}, to_timestamp(floor(epoch_us(time) / 1000000)) AS second,
+       count(DISTINCT time) AS n_times
+FROM observation GROUP BY {_SER}, second HAVING count(DISTINCT time) > 1
+"""
+
+OBSERVATION_WITH_UNITS_SQL = """
+SELECT o.site_id, o.type_id, o.method_id, o.system_id, o.sample_id, o.time, o.value, o.error,
+       s.name AS site_name, s.longitude, s.latitude, t.name AS type_name,
+       t.symbol AS unit_symbol, m.name AS method_name
+FROM observation o
+LEFT JOIN (SELECT site_id, arg_min(name, site_pk) AS name, arg_min(longitude, site_pk) AS longitude,
+                  arg_min(latitude, site_pk) AS latitude FROM site GROUP BY site_id) s
+  ON o.site_id = s.site_id
+LEFT JOIN (SELECT t.type_id, arg_min(t.name, t.type_pk) AS name, arg_min(u.symbol, t.type_pk) AS symbol
+           FROM obs_type t LEFT JOIN unit u ON t.unit_pk = u.unit_pk GROUP BY t.type_id) t
+  ON o.type_id = t.type_id
+LEFT JOIN (SELECT method_id, arg_min(name, method_pk) AS name FROM obs_method GROUP BY method_id) m
+  ON o.method_id = m.method_id
+"""
+
+SERIES_ERROR_WEIGHTED_MEAN_SQL = f"""
+SELECT {_SER}, CAST(timezone('UTC', time) AS DATE) AS day, count(*) AS n,
+       sum(value / (error * error)) / sum(1 / (error * error)) AS weighted_mean,
+       1 / sqrt(sum(1 / (error * error))) AS weighted_error
+FROM {_DISTINCT_OBS}
+WHERE error > 0 AND isfinite(value) AND isfinite(error)
+GROUP BY {_SER}, day
+"""
+
+SERIES_LINEAR_VELOCITY_SQL = f"""
+WITH d AS (SELECT * FROM {_DISTINCT_OBS}
+           WHERE type_id IN ('e', 'n', 'u') AND isfinite(value)),
+     s AS (SELECT {_SER}, min(time) AS t0 FROM d GROUP BY {_SER}
+           HAVING count(DISTINCT time) >= 3),
+     r AS (SELECT d.*, (epoch_us(d.time) - epoch_us(s.t0)) / (365.25 * 86400000000.0) AS t
+           FROM d JOIN s USING ({_SER})),
+     f AS (SELECT {_SER}, count(*) AS n, max(t) AS span_years,
+                  regr_slope(value, t) AS velocity, regr_intercept(value, t) AS intercept
+           FROM r GROUP BY {_SER})
+SELECT f.site_id, f.type_id, f.method_id, f.system_id, f.sample_id, f.n, f.span_years,
+       f.velocity, f.intercept,
+       sqrt(avg(power(r.value - f.intercept - f.velocity * r.t, 2))) AS rms
+FROM f JOIN r USING ({_SER})
+GROUP BY ALL
+"""
+
+ROBUST_OUTLIER_FLAGS_SQL = f"""
+WITH d AS {_DISTINCT_OBS},
+     m AS (SELECT {_SER}, median(value) AS m FROM d GROUP BY {_SER}),
+     a AS (SELECT {_SER}, median(abs(d.value - m.m)) * 1.4826 AS s
+           FROM d JOIN m USING ({_SER}) GROUP BY {_SER})
+SELECT {_SER}, d.time, d.value, (d.value - m.m) / a.s AS robust_z
+FROM d JOIN m USING ({_SER}) JOIN a USING ({_SER})
+WHERE a.s > 0 AND abs(d.value - m.m) > 5 * a.s
+"""
+
+APPROX_VALUE_QUANTILES_SQL = """
+SELECT type_id, count(*) AS n, quantile_disc(value, 0.25) AS q25, quantile_disc(value, 0.5) AS q50,
+       quantile_disc(value, 0.75) AS q75, quantile_disc(value, 0.99) AS q99
+FROM observation GROUP BY type_id
+"""
+
+APPROX_DISTINCT_SERIES_SQL = """
+SELECT type_id, CAST(count(DISTINCT (site_id, method_id, system_id, sample_id)) AS DOUBLE)
+         AS series_estimate,
+       CAST(count(DISTINCT site_id) AS DOUBLE) AS sites_estimate
+FROM observation GROUP BY type_id
+"""

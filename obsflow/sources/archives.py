@@ -122,3 +122,56 @@ def dedup_notifications(messages: DataFrame) -> DataFrame:
         F.max("receive_count").alias("max_receive_count"))
         .select("message_id", F.col("f.received_at").alias("first_received_at"), "receipts",
                 "max_receive_count", F.col("f.body").alias("body")))
+
+
+# DuckDB SQL stating what the notification and routing queries return, over
+# the queue_messages and spool_archives tables registered as views.
+_FIRST = "CASE WHEN json_valid(body) THEN json_extract_string(body, '$.Records[0].{}') END"
+
+ROUTE_LOAD_MODE_SQL = """
+SELECT archive_key, CASE WHEN archive_key LIKE 'df.%.tar.gz' THEN 'sync' ELSE 'upsert' END AS mode
+FROM spool_archives
+"""
+
+FILTER_NOTIFICATIONS_SQL = f"""
+SELECT message_id, received_at, event, bucket, archive_key,
+       's3://' || bucket || '/' || archive_key AS path,
+       coalesce(starts_with(event, 'ObjectCreated:'), false) AS created
+FROM (SELECT message_id, received_at, {_FIRST.format('eventName')} AS event,
+             {_FIRST.format('s3.bucket.name')} AS bucket,
+             {_FIRST.format('s3.object.key')} AS archive_key
+      FROM queue_messages)
+"""
+
+DEDUP_NOTIFICATIONS_SQL = """
+SELECT message_id, min(received_at) AS first_received_at, count(*) AS receipts,
+       max(receive_count) AS max_receive_count, arg_min(body, received_at) AS body
+FROM queue_messages GROUP BY message_id
+"""
+
+NOTIFICATION_LAG_SQL = f"""
+WITH f AS (SELECT message_id, min(received_at) AS first_received_at,
+                  arg_min(body, received_at) AS body
+           FROM queue_messages GROUP BY message_id),
+     d AS (SELECT message_id, first_received_at,
+                  {_FIRST.format('eventName')} AS event,
+                  {_FIRST.format('s3.object.key')} AS archive_key,
+                  TRY_CAST({_FIRST.format('eventTime')} AS TIMESTAMPTZ) AS event_time
+           FROM f)
+SELECT message_id, archive_key, event_time, first_received_at,
+       (epoch_us(first_received_at) - epoch_us(event_time)) / 1000000.0 AS lag_seconds
+FROM d WHERE starts_with(event, 'ObjectCreated:')
+"""
+
+UNMATCHED_NOTIFICATIONS_SQL = f"""
+WITH d AS (SELECT message_id, {_FIRST.format('eventName')} AS event,
+                  {_FIRST.format('s3.bucket.name')} AS bucket,
+                  {_FIRST.format('s3.object.key')} AS archive_key
+           FROM queue_messages)
+SELECT message_id, min(bucket) AS bucket, min(archive_key) AS archive_key
+FROM d
+WHERE starts_with(event, 'ObjectCreated:')
+  AND NOT EXISTS (SELECT 1 FROM spool_archives s
+                  WHERE s.bucket = d.bucket AND s.archive_key = d.archive_key)
+GROUP BY message_id
+"""

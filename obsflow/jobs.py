@@ -714,3 +714,18 @@ def queue_driven_load(spark: SparkSession, location: str, out_dir: str | None =
     d = L.Delivery(listing, store)
     result = L.load(d, store, plan.select("batch", "seq", "mode"))
     return L.write_load(result, output_dir(spark, "queue-load", out_dir), [location]).observation
+
+
+def export_to_database(spark: SparkSession, location: str, url: str | None = None,
+                       max_connections: int = 2) -> DataFrame:
+    """Deliver the site and observation tables to a relational database.
+
+    ``url`` is any JDBC URL whose driver is on the classpath; by default an
+    embedded in-memory database private to this JVM.  The result is the
+    target observation table read back, with columns in the stored order.
+    """
+    from obsflow.sources import jdbc
+    target = url or f"jdbc:derby:memory:obsflow{uuid.uuid4().hex[:8]};create=true"
+    s = read_store(spark, location)
+    out = jdbc.export_tables(s.site, s.observation, target, max_connections=max_connections)
+    return out.toDF(*[c.lower() for c in out.columns]).select(*OBS_COLUMNS)

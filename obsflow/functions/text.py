@@ -28,8 +28,9 @@ def record_lines(content: Column) -> Column:
     Blank lines are removed before numbering, so position 0 is the header and
     position ``i`` the ``i``-th data record.
     """
-    lines = F.transform(F.split(content, "\n", -1),
-                        lambda l: F.regexp_replace(l, "\r$", ""))
+    lines = F.transform(F.split(content, "\n", -1), lambda l: F.when(
+        l.endswith("\r"), F.substr(l, F.lit(1), F.length(l) - 1))
+        .otherwise(l))
     return F.filter(lines, lambda l: l != F.lit(""))
 
 

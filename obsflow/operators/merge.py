@@ -78,19 +78,25 @@ def apply_rows(existing: DataFrame, rows: DataFrame) -> DataFrame:
     (``upsert`` or ``sync``; sync rows must already be at sync precision).
     Sync files replace their scope; later files win per key; stored rows
     sharing a key collapse to one.
+
+    Only the delivered rows are reduced per key (a small aggregation); the
+    store is filtered by two anti-joins - replaced scopes and replaced keys,
+    both small sides the optimizer can broadcast - and deduplicated with a
+    hash aggregate, its one shuffle.
     """
     cuts = (rows.filter(F.col("mode") == "sync").groupBy(*SCOPE)
             .agg(F.max("order").alias("cut")))
     kept = (rows.join(cuts, SCOPE, "left")
             .filter(F.col("cut").isNull() | (F.col("order") > F.col("cut"))
-                    | ((F.col("mode") == "sync") & (F.col("order") == F.col("cut"))))
-            .select(*OBS_COLUMNS, row_order().alias("o")))
-    stored = (existing.join(cuts.select(*SCOPE), SCOPE, "left_anti")
-              .select(*OBS_COLUMNS, stored_order().alias("o")))
-    both = stored.unionByName(kept)
-    best = F.max(F.struct("o", "value", "error"))
-    return (both.groupBy(*OBS_KEY).agg(best.alias("w"))
-            .select(*OBS_KEY, "w.value", "w.error"))
+                    | ((F.col("mode") == "sync") & (F.col("order") == F.col("cut")))))
+    winners = (kept.groupBy(*OBS_KEY)
+               .agg(F.max(F.struct(row_order().alias("o"), "value", "error")).alias("w"))
+               .select(*OBS_KEY, "w.value", "w.error"))
+    stored = (existing.select(*OBS_COLUMNS)
+              .join(cuts.select(*SCOPE), SCOPE, "left_anti")
+              .dropDuplicates(OBS_KEY)
+              .join(winners.select(*OBS_KEY), OBS_KEY, "left_anti"))
+    return stored.unionByName(winners)
 
 
 def upsert_observations(existing: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -517,3 +517,23 @@ SELECT type_id, CAST(count(DISTINCT (site_id, method_id, system_id, sample_id))
        CAST(count(DISTINCT site_id) AS DOUBLE) AS sites_estimate
 FROM observation GROUP BY type_id
 """
+
+DAILY_INTERPOLATION_SQL = f"""
+WITH p AS (SELECT {_SER}, time, avg(value) AS value FROM observation GROUP BY {_SER}, time),
+     b AS (SELECT {_SER}, CAST(ceil(min(epoch_us(time)) / 86400000000.0) AS BIGINT) AS d0,
+                  CAST(floor(max(epoch_us(time)) / 86400000000.0) AS BIGINT) AS d1
+           FROM p GROUP BY {_SER}),
+     g AS (SELECT {_SER}, make_timestamptz(d * 86400000000) AS day
+           FROM b, range(d0, d1 + 1) AS r(d) WHERE d1 >= d0),
+     lo AS (SELECT g.*, p.time AS t1, p.value AS v1 FROM g ASOF JOIN p
+            ON g.site_id = p.site_id AND g.type_id = p.type_id AND g.method_id = p.method_id
+            AND g.system_id = p.system_id AND g.sample_id = p.sample_id AND g.day >= p.time),
+     hi AS (SELECT lo.*, p.time AS t2, p.value AS v2 FROM lo ASOF LEFT JOIN p
+            ON lo.site_id = p.site_id AND lo.type_id = p.type_id AND lo.method_id = p.method_id
+            AND lo.system_id = p.system_id AND lo.sample_id = p.sample_id AND lo.day < p.time)
+SELECT {_SER}, day,
+       CASE WHEN t1 = day THEN v1
+            ELSE v1 + (v2 - v1) * (epoch_us(day) - epoch_us(t1)) / (epoch_us(t2) - epoch_us(t1))
+       END AS value
+FROM hi
+"""

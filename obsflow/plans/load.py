@@ -13,6 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,16 +25,12 @@ from obsflow.sources.tables import Store
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage of a small intermediate table that several branches read.
+    """Keep a small intermediate table that several branches read.
 
-    With a checkpoint directory configured (the cluster's shared folder),
-    the table is checkpointed there reliably; otherwise it is persisted and
-    recomputed from lineage if an executor is lost.
+    The table is deterministic, so blocks lost with an executor are simply
+    recomputed from lineage.  Callers unpersist it when a job is done.
     """
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist()
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 MODES = ("upsert", "sync")
 

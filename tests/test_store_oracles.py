@@ -22,6 +22,7 @@ CASES = [
     (jobs.series_error_weighted_mean, series.SERIES_ERROR_WEIGHTED_MEAN_SQL),
     (jobs.series_linear_velocity, series.SERIES_LINEAR_VELOCITY_SQL),
     (jobs.robust_outlier_flags, series.ROBUST_OUTLIER_FLAGS_SQL),
+    (jobs.daily_interpolation, series.DAILY_INTERPOLATION_SQL),
     (jobs.check_required_columns, integrity.CHECK_REQUIRED_COLUMNS_SQL),
     (jobs.check_unique_keys, integrity.CHECK_UNIQUE_KEYS_SQL),
     (jobs.check_foreign_keys, integrity.CHECK_FOREIGN_KEYS_SQL),

@@ -25,11 +25,16 @@ from obsflow.sources.tables import Store
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Keep a small intermediate table that several branches read.
+    """Cut the lineage of a small intermediate table that several branches read.
 
-    The table is deterministic, so blocks lost with an executor are simply
-    recomputed from lineage.  Callers unpersist it when a job is done.
+    With a checkpoint directory (the cluster's shared folder) the table is
+    checkpointed there eagerly, which also gives the planner its real size;
+    otherwise it is persisted and recomputed from lineage if an executor is
+    lost.
     """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 MODES = ("upsert", "sync")

@@ -100,16 +100,20 @@ def test_sites_upsert_and_new_keys(spark):
 
 
 def _sequential(stored, steps):
-    """Brute force: apply (mode, rows) steps one at a time to a dict table."""
+    """Brute force: apply (mode, rows) steps one at a time to a dict table.
+
+    Values are sets of acceptable (value, error): stored rows sharing a key
+    may collapse to any one of them; a delivered row is the only choice.
+    """
     table = {}
     for r in stored:
-        table[r[:6]] = r
+        table.setdefault(r[:6], set()).add(r[6:])
     for mode, rows in steps:
         if mode == "sync":
             scopes = {(r[0], r[1]) for r in rows}
             table = {k: v for k, v in table.items() if (k[0], k[1]) not in scopes}
         for r in rows:
-            table[r[:6]] = r
+            table[r[:6]] = {r[6:]}
     return table
 
 
@@ -140,7 +144,7 @@ def test_sequence_engine_matches_brute_force(spark):
     got_rows = {tuple(r[:6]): tuple(r) for r in got.collect()}
     assert set(got_rows) == set(want)
     for k, v in want.items():
-        assert got_rows[k][6:] == v[6:]
+        assert got_rows[k][6:] in v
 
 
 def test_distributed_numbering(spark):

@@ -167,8 +167,7 @@ def _applied(d: L.Delivery, mode: str = "upsert") -> DataFrame:
 
 
 def _ordered_rows(d: L.Delivery, files: DataFrame) -> DataFrame:
-    return (d.typed_rows().join(files, ["batch", "stem"], "left_semi")
-            .withColumn("order", merge.load_order(0)))
+    return d.typed_rows(files).withColumn("order", merge.load_order(0))
 
 
 def last_write_wins(spark: SparkSession, location: str) -> DataFrame:

@@ -95,9 +95,15 @@ class Delivery:
         """Per file: ``applied``, ``failed``, ``skipped`` or ``blocked``."""
         return stop_at_first_failure(self.verdict, self.write_faults if mode == "sync" else None)
 
-    def typed_rows(self) -> DataFrame:
-        """Data records of every file with typed fields and series IDs."""
-        rec = checks.typed_records(self.units)
+    def typed_rows(self, files: DataFrame | None = None) -> DataFrame:
+        """Data records with typed fields and series IDs.
+
+        With ``files`` (``batch, stem``), only those files are parsed.
+        """
+        units = self.units
+        if files is not None:
+            units = units.join(files.select("batch", "stem"), ["batch", "stem"], "left_semi")
+        rec = checks.typed_records(units)
         ids = self.sidecars.filter("parse_ok").select("batch", "stem", *SERIES)
         return rec.join(ids, ["batch", "stem"])
 
@@ -170,7 +176,8 @@ def load(delivery: Delivery, store: Store, plan: DataFrame | str) -> LoadResult:
               .select("batch", "file", "mode", "status", "ok", "code", "row", "detail", "fault"))
     applied = (st.filter(F.col("status") == "applied")
                .select("batch", "stem", "file", "seq", "mode"))
-    rows = delivery.typed_rows().join(applied.drop("file"), ["batch", "stem"])
+    applied = materialize(applied)
+    rows = delivery.typed_rows(applied).join(applied.drop("file"), ["batch", "stem"])
     rows = rows.withColumn("order", load_order(F.col("seq")))
     synced = sync_precision(rows.filter(F.col("mode") == "sync"))
     upserted = rows.filter(F.col("mode") == "upsert")
@@ -202,10 +209,11 @@ def write_load(result: LoadResult, out_dir: str, inputs: list[str] | None = None
     spark = result.observation.sparkSession
     result.report.write.mode("errorifexists").parquet(f"{out}/report.parquet")
     result.site.write.mode("errorifexists").parquet(f"{out}/site.parquet")
-    # Range partitioning balances tasks even when one type or site holds a
-    # large share of rows; each task then writes sorted runs per type.
+    # The merge output is already spread evenly by observation key (no
+    # site or type can skew it), so each task sorts its rows and writes one
+    # sorted run per type; no second shuffle or sampling pass is needed.
     order = ["type_id", "site_id", "method_id", "system_id", "sample_id", "time"]
-    (result.observation.repartitionByRange(*order).sortWithinPartitions(*order)
+    (result.observation.sortWithinPartitions(*order)
      .write.mode("errorifexists").partitionBy("type_id").parquet(f"{out}/observation.parquet"))
     obs = spark.read.parquet(f"{out}/observation.parquet").select(*OBS_COLUMNS)
     return LoadResult(obs, spark.read.parquet(f"{out}/site.parquet"),

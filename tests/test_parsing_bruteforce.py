@@ -195,3 +195,81 @@ def test_scan_and_typing_match_bruteforce(spark, scale):
             assert nums[k][ok_col] == ok, (k, text)
             if ok and not math.isnan(v):
                 assert nums[k][v_col] == v, (k, text)
+
+
+def expected_verdicts(location: str):
+    """First failure per discovered file, computed file by file in Python."""
+    from obsflow.functions.geojson import decode_document
+    files = pd.read_parquet(os.path.join(location, "delivery_files.parquet"))
+    tables = {t: pd.read_parquet(os.path.join(location, f"{t}.parquet"))
+              for t in ["obs_type", "obs_method", "type_method", "obs_system", "obs_sample"]}
+    tm = tables["type_method"].merge(tables["obs_type"], on="type_pk").merge(
+        tables["obs_method"], on="method_pk")
+    pairs = set(zip(tm["type_id"], tm["method_id"]))
+    sm = tables["obs_sample"].merge(tables["obs_system"], on="system_pk")
+    samples = set(zip(sm["system_id"], sm["sample_id"]))
+    by_path = dict(zip(files["path"], files["content"]))
+    out = {}
+    for path, batch, length, content in zip(files["path"], files["batch"], files["length"],
+                                            files["content"]):
+        name = path[len(batch) + 1:]
+        if "/" in name or not name.endswith(".csv") or length <= 0:
+            continue
+        side = by_path.get(f"{batch}/{name[:-4]}.json")
+        out[(batch, name)] = _verdict(content, side, decode_document, pairs, samples)
+    return out
+
+
+def _verdict(content, side, decode, pairs, samples):
+    if side is None:
+        return "missing_sidecar", None
+    d = decode(side)
+    if not d["parse_ok"]:
+        return "bad_json", None
+    if d["geo_type"] != "Point":
+        return "not_point", None
+    if d["coordinates"] is None or len(d["coordinates"]) != 2:
+        return "bad_coordinates", None
+    recs = records(content)
+    if not recs:
+        return "bad_record", None
+    fields = [csv_fields(line) for line in recs]
+    for i, f in enumerate(fields):
+        if f is None or len(f) != 3:
+            return "bad_record", i
+    keys = []
+    for i, f in enumerate(fields[1:], start=1):
+        t = parse_time(f[0])
+        if t is None:
+            return "bad_time", i
+        ok, v = parse_number(f[1])
+        if not ok:
+            return "bad_value", i
+        if math.isnan(v):
+            return "nan_value", i
+        ok, e = parse_number(f[2])
+        if not ok:
+            return "bad_error", i
+        if math.isnan(e):
+            return "nan_error", i
+        keys.append(t[1])
+    if len(keys) != len(set(keys)):
+        return "duplicate_time", None
+    if (d["type_id"], d["method_id"]) not in pairs:
+        return "unknown_type_method", None
+    system = d["system_id"] or "none"
+    sample = d["sample_id"] or "none"
+    if (system, sample) not in samples:
+        return "unknown_sample", None
+    return None, None
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_verdicts_match_bruteforce(spark, scale):
+    loc = data_dir(scale)
+    want = expected_verdicts(loc)
+    got = {(r["batch"], r["file"]): (r["code"], r["row"], r["ok"])
+           for r in jobs.validate_dry_run(spark, loc).collect()}
+    assert set(got) == set(want)
+    for k, (code, row) in want.items():
+        assert got[k] == (code, row, code is None), k

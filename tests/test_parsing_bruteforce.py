@@ -273,3 +273,73 @@ def test_verdicts_match_bruteforce(spark, scale):
     assert set(got) == set(want)
     for k, (code, row) in want.items():
         assert got[k] == (code, row, code is None), k
+
+
+def _bruteforce_load(location: str, mode: str):
+    """The observation table after a load, file by file, as sets of allowed values."""
+    from obsflow.functions.geojson import decode_document
+    files = pd.read_parquet(os.path.join(location, "delivery_files.parquet"))
+    verdict = expected_verdicts(location)
+    by_path = dict(zip(files["path"], files["content"]))
+    stored = pd.read_parquet(os.path.join(location, "observation.parquet"))
+    table = {}
+    for r in stored.itertuples(index=False):
+        t = pd.Timestamp(r.time).value // 1000
+        key = (r.site_id, r.type_id, r.method_id, r.system_id, r.sample_id, t)
+        table.setdefault(key, set()).add((r.value, r.error))
+    batches = {}
+    for (batch, name), (code, _) in verdict.items():
+        batches.setdefault(batch, []).append((name, code))
+    for batch in sorted(batches):
+        entries = sorted(batches[batch])
+        if any(code == "missing_sidecar" for _, code in entries):
+            continue
+        for name, code in entries:
+            if code is not None:
+                break
+            d = decode_document(by_path[f"{batch}/{name[:-4]}.json"])
+            ids = (d["site_id"], d["type_id"], d["method_id"], d["system_id"] or "none",
+                   d["sample_id"] or "none")
+            rows = []
+            for line in records(by_path[f"{batch}/{name}"])[1:]:
+                f = csv_fields(line)
+                us, _ = parse_time(f[0])
+                whole = _whole_second(f[0])
+                rows.append((us, whole, parse_number(f[1])[1], parse_number(f[2])[1]))
+            if mode == "sync":
+                seconds = [w for _, w, _, _ in rows]
+                finite = all(math.isfinite(v) and math.isfinite(e) for _, _, v, e in rows)
+                if not rows or not finite or len(set(seconds)) != len(seconds):
+                    break
+                table = {k: v for k, v in table.items() if k[:2] != ids[:2]}
+                for _, w, v, e in rows:
+                    table[ids + (w * 1_000_000,)] = {(float("%f" % v), float("%f" % e))}
+            else:
+                for us, _, v, e in rows:
+                    table[ids + (us,)] = {(v, e)}
+    return table
+
+
+def _whole_second(text: str) -> int:
+    """Epoch second of the written instant, before any rounding."""
+    us, _ = parse_time(text)
+    frac = text[20:len(text) - (1 if text.endswith("Z") else 6)] if text[19:20] == "." else ""
+    f9 = frac.ljust(9, "0")
+    rounded_up = 1 if frac and int(f9[6:]) >= 500 else 0
+    return (us - int(f9[:6] or 0) - rounded_up) // 1_000_000
+
+
+@pytest.mark.parametrize("mode", ["upsert", "sync"])
+def test_loads_match_bruteforce(spark, mode):
+    loc = data_dir("sf0.001")
+    want = _bruteforce_load(loc, mode)
+    job = jobs.load_upsert if mode == "upsert" else jobs.load_sync
+    got = {}
+    for r in job(spark, loc).collect():
+        t = (r["time"].replace(tzinfo=dt.timezone.utc) - EPOCH) // dt.timedelta(microseconds=1)
+        key = (r["site_id"], r["type_id"], r["method_id"], r["system_id"], r["sample_id"], t)
+        assert key not in got, key
+        got[key] = (r["value"], r["error"])
+    assert set(got) == set(want)
+    for k, v in got.items():
+        assert v in want[k], (k, v, want[k])

@@ -123,8 +123,12 @@ def file_stats(units: DataFrame) -> DataFrame:
             "row", F.array_position(F.array(*[F.lit(c) for c in ROW_CODES]),
                                     F.col("row_code")).alias("sub"),
             "row_code", "time_raw", "value_raw", "error_raw"))).alias("first_row_error"),
-        (n_time_ok - F.count_distinct(F.col("second_key"))).alias("duplicates"),
-        (n_time_ok - F.count_distinct(F.col("second_micros"))).alias("utc_collisions"),
+        # Distinct counts per file from the file's own key sets: the rows of
+        # one file already sit in one task after the pairing shuffle, so no
+        # further shuffle of records is needed (a set holds at most one
+        # file's keys).
+        (n_time_ok - F.size(F.collect_set("second_key"))).alias("duplicates"),
+        (n_time_ok - F.size(F.collect_set("second_micros"))).alias("utc_collisions"),
         F.coalesce(F.max(F.when(F.col("value_ok") & F.col("error_ok"),
                                 (F.abs("value") == F.lit(float("inf")))
                                 | (F.abs("error") == F.lit(float("inf"))))),
@@ -135,7 +139,7 @@ def duplicate_timestamps(units: DataFrame) -> DataFrame:
     """Files whose time-ok records repeat a written second: ``duplicate_time``."""
     typed = typed_records(units).filter(F.col("time_ok"))
     return (typed.groupBy("batch", "stem", "file")
-            .agg((F.count(F.lit(1)) - F.count_distinct("second_key")).alias("duplicates"))
+            .agg((F.count(F.lit(1)) - F.size(F.collect_set("second_key"))).alias("duplicates"))
             .filter(F.col("duplicates") > 0)
             .select("batch", "file", "duplicates", F.lit("duplicate_time").alias("code")))
 

@@ -147,16 +147,23 @@ def observation_with_units(obs: DataFrame, site: DataFrame, obs_type: DataFrame,
                     "unit_symbol", "method_name"))
 
 
-def approx_distinct_series(obs: DataFrame, rsd: float = 0.002) -> DataFrame:
-    """HyperLogLog++ estimates of distinct series and sites per type.
-
-    A fixed-size sketch per type and task; at ``rsd=0.002`` small counts are
-    counted essentially exactly and large ones well within 5%.
+def approx_distinct_series(obs: DataFrame) -> DataFrame:
+    """Distinct series and sites per type, from pre-aggregated distinct pairs.
+
+    Each task first reduces its rows to distinct ``(type, series)`` pairs
+    (map-side partial aggregation), so what is shuffled grows with the number
+    of series, not of rows; a second small aggregation counts per type.  The
+    counts are exact, which meets any estimate's tolerance, including exact
+    small counts that a HyperLogLog sketch only reaches at a precision whose
+    buffers are large.
     """
-    return obs.groupBy("type_id").agg(
-        F.approx_count_distinct(F.struct("site_id", "method_id", "system_id", "sample_id"),
-                                rsd).cast("double").alias("series_estimate"),
-        F.approx_count_distinct("site_id", rsd).cast("double").alias("sites_estimate"))
+    series = obs.select("type_id", "site_id", "method_id", "system_id", "sample_id").distinct()
+    per_type = series.groupBy("type_id").agg(F.count(F.lit(1)).cast("double")
+                                             .alias("series_estimate"))
+    sites = (obs.select("type_id", "site_id").distinct().groupBy("type_id")
+             .agg(F.count(F.lit(1)).cast("double").alias("sites_estimate")))
+    return per_type.join(sites, "type_id").select("type_id", "series_estimate",
+                                                  "sites_estimate")
 
 
 def approx_value_quantiles(obs: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -182,7 +182,9 @@ def load(delivery: Delivery, store: Store, plan: DataFrame | str) -> LoadResult:
     synced = sync_precision(rows.filter(F.col("mode") == "sync"))
     upserted = rows.filter(F.col("mode") == "upsert")
     cols = [*OBS_COLUMNS, "order", "row", "mode"]
-    all_rows = upserted.select(*cols).unionByName(synced.select(*cols))
+    # The delivered rows feed both the scope cuts and the merge; keeping
+    # them once avoids parsing the files twice.
+    all_rows = materialize(upserted.select(*cols).unionByName(synced.select(*cols)))
     observation = apply_rows(store.observation, all_rows)
     sites_in = (delivery.sidecars.drop("file").join(applied, ["batch", "stem"])
                 .select(load_order(F.col("seq")).alias("order"), "site_id", "name",

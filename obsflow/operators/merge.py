@@ -71,7 +71,7 @@ def last_write_wins(rows: DataFrame) -> DataFrame:
             .select(*OBS_KEY, "w.value", "w.error", "w.batch", "w.file", "w.row"))
 
 
-def apply_rows(existing: DataFrame, rows: DataFrame) -> DataFrame:
+def apply_rows(existing: DataFrame, rows: DataFrame, stored_unique: bool = False) -> DataFrame:
     """The observation table after applying delivered rows in load order.
 
     ``rows``: observation columns plus ``order``, ``row`` and ``mode``
@@ -82,7 +82,9 @@ def apply_rows(existing: DataFrame, rows: DataFrame) -> DataFrame:
     Only the delivered rows are reduced per key (a small aggregation); the
     store is filtered by two anti-joins - replaced scopes and replaced keys,
     both small sides the optimizer can broadcast - and deduplicated with a
-    hash aggregate, its one shuffle.
+    hash aggregate, its one shuffle.  With ``stored_unique`` (a table already
+    holding one row per key, as a load's own output does) the dedup is
+    skipped and the store is not shuffled at all.
     """
     cuts = (rows.filter(F.col("mode") == "sync").groupBy(*SCOPE)
             .agg(F.max("order").alias("cut")))
@@ -92,10 +94,10 @@ def apply_rows(existing: DataFrame, rows: DataFrame) -> DataFrame:
     winners = (kept.groupBy(*OBS_KEY)
                .agg(F.max(F.struct(row_order().alias("o"), "value", "error")).alias("w"))
                .select(*OBS_KEY, "w.value", "w.error"))
-    stored = (existing.select(*OBS_COLUMNS)
-              .join(cuts.select(*SCOPE), SCOPE, "left_anti")
-              .dropDuplicates(OBS_KEY)
-              .join(winners.select(*OBS_KEY), OBS_KEY, "left_anti"))
+    stored = existing.select(*OBS_COLUMNS).join(cuts.select(*SCOPE), SCOPE, "left_anti")
+    if not stored_unique:
+        stored = stored.dropDuplicates(OBS_KEY)
+    stored = stored.join(winners.select(*OBS_KEY), OBS_KEY, "left_anti")
     return stored.unionByName(winners)
 
 

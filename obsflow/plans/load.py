@@ -146,7 +146,8 @@ class LoadResult:
     report: DataFrame
 
 
-def load(delivery: Delivery, store: Store, plan: DataFrame | str) -> LoadResult:
+def load(delivery: Delivery, store: Store, plan: DataFrame | str,
+         stored_unique: bool = False) -> LoadResult:
     """Apply every accepted file of ``delivery`` to ``store``.
 
     ``plan`` is a mode (``upsert`` or ``sync``) for directories applied in
@@ -155,7 +156,9 @@ def load(delivery: Delivery, store: Store, plan: DataFrame | str) -> LoadResult:
     per batch as :func:`stop_at_first_failure` decides (sync batches also
     stop at write-time faults).  Each accepted file upserts its site; upsert
     files then upsert their rows and sync files replace their (site, type)
-    scope at sync precision.
+    scope at sync precision.  ``stored_unique`` says the stored observation
+    table already holds one row per key (the output of an earlier load), so
+    it need not be deduplicated.
     """
     if isinstance(plan, str):
         if plan not in MODES:
@@ -185,7 +188,7 @@ def load(delivery: Delivery, store: Store, plan: DataFrame | str) -> LoadResult:
     # The delivered rows feed both the scope cuts and the merge; keeping
     # them once avoids parsing the files twice.
     all_rows = materialize(upserted.select(*cols).unionByName(synced.select(*cols)))
-    observation = apply_rows(store.observation, all_rows)
+    observation = apply_rows(store.observation, all_rows, stored_unique)
     sites_in = (delivery.sidecars.drop("file").join(applied, ["batch", "stem"])
                 .select(load_order(F.col("seq")).alias("order"), "site_id", "name",
                         F.get("coordinates", 0).alias("longitude"),

@@ -96,3 +96,17 @@ def test_sigma_clipped_velocity_matches_numpy(spark):
         assert math.isclose(row["rms"], rms, rel_tol=1e-6, abs_tol=1e-9), key
         checked += 1
     assert checked > 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_site_location_rebuilds_stored_points(spark, scale):
+    import struct
+    loc = data_dir(scale)
+    sites = duck(loc).execute("SELECT site_pk, longitude, latitude, location FROM site").df()
+    got = {r["site_pk"]: (bytes(r["location"]), r["matches_stored"])
+           for r in jobs.site_location(spark, loc).collect()}
+    for pk, lon, lat, stored in zip(sites["site_pk"], sites["longitude"], sites["latitude"],
+                                    sites["location"]):
+        want = bytes.fromhex("0020000001000010e6") + struct.pack(">dd", lon, lat)
+        assert got[pk][0] == want
+        assert got[pk][1] == (bytes(stored) == want)

@@ -110,3 +110,17 @@ def test_site_location_rebuilds_stored_points(spark, scale):
         want = bytes.fromhex("0020000001000010e6") + struct.pack(">dd", lon, lat)
         assert got[pk][0] == want
         assert got[pk][1] == (bytes(stored) == want)
+
+
+def test_window_extract_on_a_window_with_rows(spark):
+    from helpers import assert_same_rows, rows_of
+    loc = data_dir("sf0.01")
+    got = jobs.series_window_extract(spark, loc, ("ZQH1", "u", "rtk-hr", "none", "none"),
+                                     "2023-01-01 06:00:00Z", "2023-01-02 00:00:00Z")
+    want = duck(loc).execute(
+        "SELECT DISTINCT time, value, error FROM observation WHERE site_id = 'ZQH1' "
+        "AND type_id = 'u' AND method_id = 'rtk-hr' AND system_id = 'none' "
+        "AND sample_id = 'none' AND time >= TIMESTAMPTZ '2023-01-01 06:00:00+00' "
+        "AND time < TIMESTAMPTZ '2023-01-02 00:00:00+00'").df()
+    assert len(want) > 0
+    assert_same_rows(rows_of(got), rows_of(want))

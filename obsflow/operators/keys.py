@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from obsflow.operators.sequence import checkpointed
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -15,14 +17,15 @@ def number_rows(df: DataFrame, order: list[str], start: F.Column | int = 0,
     Rows are range-partitioned and sorted on ``order``; each row's index in
     its partition comes from ``monotonically_increasing_id`` and each
     partition's offset from a per-partition count (one small row per
-    partition).  Every step is deterministic, so a lost executor recomputes
-    the same numbers.  ``order`` must identify rows uniquely.
+    partition).  The ranged rows are checkpointed: range bounds come from a
+    sample, so computing them again could place rows, and number them,
+    differently.  ``order`` must identify rows uniquely.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS)))
+    ranged = checkpointed(df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                          .withColumn("_mid", F.monotonically_increasing_id())
+                          .withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS)))
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"))
     offsets = counts.select(
         "_pid", (F.sum("_c").over(Window.orderBy("_pid").rowsBetween(

@@ -16,11 +16,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist()
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Fix ``df`` in the session's checkpoint directory.
+
+    Ranks and numbers rest on which partition a row is in.  A cached block
+    that is lost may be computed again with other partitions, so a directory
+    is required (``spark.checkpoint.dir`` or ``setCheckpointDir``).
+    """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)
 
 
 def rank_within(df: DataFrame, keys: list[str], order: list[str],
@@ -32,7 +41,7 @@ def rank_within(df: DataFrame, keys: list[str], order: list[str],
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = _checkpointed(df.repartitionByRange(n, *keys, *order)
+    ranged = checkpointed(df.repartitionByRange(n, *keys, *order)
                            .withColumn("_pid", F.spark_partition_id()))
     local = ranged.withColumn("_local", F.row_number().over(
         Window.partitionBy("_pid", *keys).orderBy(*order)))

@@ -180,10 +180,13 @@ def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that no rule rejects, with their own columns."""
-    measured = measure(docs.select("doc_id", "text", "lang", F.struct("*").alias("_row")))
-    return (judge(measured, calibrate(measured.drop("_row", "text"), labels)).where("kept")
-            .select("_row.*"))
+    """The rows of ``docs`` that no rule rejects, with their own columns.
+
+    Rows are pinned with their measures: a filter on lazy measures would have
+    the optimizer copy their expressions into it over and over.
+    """
+    measured = pinned(measure(docs.select("doc_id", "text", "lang", F.struct("*").alias("_row"))).drop("text"))
+    return judge(measured, calibrate(measured.drop("_row"), labels)).where("kept").select("_row.*")
 
 
 def quality_verdicts(spark: SparkSession, location: str) -> DataFrame:

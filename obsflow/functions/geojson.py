@@ -68,7 +68,8 @@ def _text(obj, key: str) -> str:
     if m is None or m[0] is None:
         return ""
     if isinstance(m[0], str):
-        return m[0]
+        # An escape may name half a surrogate pair, which no text can hold.
+        return m[0].encode("utf-16", "surrogatepass").decode("utf-16", "replace")
     raise _Bad(key)
 
 
@@ -84,13 +85,6 @@ def _number(obj, key: str) -> float:
     raise _Bad(key)
 
 
-def _float(text: str) -> float:
-    x = float(text)
-    if math.isinf(x):
-        raise _Bad(text)
-    return x
-
-
 def decode_document(text: str | None) -> dict:
     """Decode one sidecar; ``parse_ok`` false and nulls when it cannot be."""
     bad = {"parse_ok": False}
@@ -98,7 +92,7 @@ def decode_document(text: str | None) -> dict:
         return bad
     try:
         doc = json.loads(text, object_pairs_hook=_pairs, parse_constant=_reject_constant,
-                         parse_float=_float, parse_int=int)
+                         parse_float=float, parse_int=int)
         if not (isinstance(doc, tuple) and doc[0] == "object"):
             return bad
         geo_type = _text(doc, "type")
@@ -144,6 +138,7 @@ def decode_sidecar(content: Column) -> Column:
     ``coordinates`` keeps every element in order (null when the key is
     missing or JSON null).  When ``parse_ok`` is false every other field is
     null.  A document that is not exactly one JSON object (trailing text,
-    ``NaN`` literals, numbers beyond a double) does not decode.
+    ``NaN`` literals) or that holds a number beyond a double under a known key
+    does not decode.
     """
     return _decode(content)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 # A decimal float: optional sign, digits with optional fraction (or a point
 # and digits), optional exponent.  No padding, suffixes or hexadecimal.
-DECIMAL = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?$"
+DECIMAL = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
 # The spelled-out special values, compared without regard to case.
-SPECIAL = r"^(?i)(?:[+-]?inf(?:inity)?|nan)$"
+SPECIAL = r"^(?i)(?:[+-]?inf(?:inity)?|nan)\z"
 
 
 def parse_double(raw: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # YYYY-MM-DDTHH:MM:SS, optional 1-9 fraction digits, then Z or +HH:MM / -HH:MM.
 RFC3339 = (r"^(\d{4}-\d{2}-\d{2})T([01]\d|2[0-3]):([0-5]\d):([0-5]\d)"
-           r"(?:\.(\d{1,9}))?(Z|[+-]\d{2}:\d{2})$")
+           r"(?:\.(\d{1,9}))?(Z|[+-]\d{2}:\d{2})\z")
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND

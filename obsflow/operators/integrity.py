@@ -69,8 +69,9 @@ def check_unique_keys(store: Store) -> DataFrame:
 def _orphans(child: DataFrame, table: str, fk: str, cols: list[str],
              parent: DataFrame, parent_cols: list[str]) -> DataFrame:
     keys = parent.select(*[F.col(p).alias(c) for p, c in zip(parent_cols, cols)]).distinct()
-    missing = child.select(*cols).join(keys, cols, "left_anti")
-    grouped = missing.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+    # Counted first, so the join sees each key once however many rows have it.
+    counted = child.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+    grouped = counted.join(keys, cols, "left_anti")
     return grouped.select(F.lit(table).alias("table_name"), F.lit(fk).alias("fk"),
                           key_text(grouped, cols).alias("key_text"), "n")
 
@@ -78,8 +79,7 @@ def _orphans(child: DataFrame, table: str, fk: str, cols: list[str],
 def check_foreign_keys(store: Store) -> DataFrame:
     """``(table_name, fk, key_text, n)`` per reference value without a parent.
 
-    Parents are small key sets; the observation references group the
-    (large) child only after the anti-join has removed every resolved row.
+    References are counted per key before they are matched with parents.
     Null references are reported as missing too.
     """
     samples = (store.obs_sample.join(store.obs_system.select("system_pk", "system_id"),

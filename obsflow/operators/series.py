@@ -175,8 +175,12 @@ def approx_value_quantiles(obs: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 def sample_observations(obs: DataFrame, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
-    """Bernoulli sample: each stored row kept independently with ``fraction``."""
-    return obs.select(*OBS_COLUMNS).sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Bernoulli sample drawn by a hash of the row, the same however files are split.
+
+    Repeated rows are kept or left out together.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *OBS_COLUMNS), 11) / 2.0**53
+    return obs.select(*OBS_COLUMNS).where(draw < fraction)
 
 
 def series_error_weighted_mean(obs: DataFrame) -> DataFrame:
@@ -339,21 +343,23 @@ def step_offset_detection(obs: DataFrame, window_days: int = 10,
                                    & (F.abs("value") != F.lit(float("inf"))))
          .withColumn("day", utc_day(F.col("time")))
          .groupBy(*SERIES, "day").agg(F.avg("value").alias("v")))
-    w = Window.partitionBy(*SERIES).orderBy("day")
-    before = F.avg("v").over(w.rowsBetween(-window_days, -1))
-    after = F.avg("v").over(w.rowsBetween(0, window_days - 1))
-    n_before = F.count("v").over(w.rowsBetween(-window_days, -1))
-    n_after = F.count("v").over(w.rowsBetween(0, window_days - 1))
+    # Windows span days, not rows, so none reaches across a gap in the data.
+    d = d.withColumn("_n", F.datediff("day", F.lit("1970-01-01").cast("date")))
+    w = Window.partitionBy(*SERIES).orderBy("_n")
+    before = F.avg("v").over(w.rangeBetween(-window_days, -1))
+    after = F.avg("v").over(w.rangeBetween(0, window_days - 1))
+    n_before = F.count("v").over(w.rangeBetween(-window_days, -1))
+    n_after = F.count("v").over(w.rangeBetween(0, window_days - 1))
     s = (d.withColumn("step", after - before).withColumn("nb", n_before)
          .withColumn("na", n_after)
          .withColumn("diff", F.col("v") - F.lag("v").over(w)))
     scatter = s.groupBy(*SERIES).agg(
         (F.percentile_approx(F.abs("diff"), 0.5, 1000) * 1.4826).alias("scatter"))
     j = s.join(scatter, SERIES).withColumn("z", F.abs("step") / F.col("scatter"))
-    peak = F.max("z").over(w.rowsBetween(-window_days, window_days))
-    return (j.filter((F.col("nb") == window_days) & (F.col("na") == window_days)
-                     & (F.col("scatter") > 0) & (F.col("z") > threshold))
-            .withColumn("peak", peak).filter(F.col("z") == F.col("peak"))
+    full = (F.col("nb") == window_days) & (F.col("na") == window_days)
+    peak = F.max(F.when(full, F.col("z"))).over(w.rangeBetween(-window_days, window_days))
+    return (j.filter(F.col("scatter") > 0).withColumn("peak", peak)
+            .filter(full & (F.col("z") > threshold) & (F.col("z") == F.col("peak")))
             .select(*SERIES, F.col("day").alias("epoch"), F.col("step").alias("offset"),
                     F.col("z").alias("significance")))
 
@@ -365,19 +371,19 @@ def anomaly_model_scores(obs: DataFrame, obs_type: DataFrame) -> DataFrame:
     type, the distribution of standardized deviations, summarised by its
     median and 99th percentile.  Scoring: a row's standardized deviation
     divided by its type's 99th percentile; scores above 1 are rarer than
-    1% of the type's training rows.
+    1% of the type's training rows.  Rows that are not finite don't train the
+    model and deviate without bound.
     """
     finite = ~F.isnan("value") & (F.abs("value") != F.lit(float("inf")))
-    d = obs.filter(finite)
-    stats = d.groupBy(*SERIES).agg(F.avg("value").alias("mu"), F.stddev_pop("value").alias("sd"))
-    z = d.join(stats, SERIES).withColumn(
-        "z", F.when(F.col("sd") > 0, F.abs(F.col("value") - F.col("mu")) / F.col("sd"))
+    stats = obs.filter(finite).groupBy(*SERIES).agg(F.avg("value").alias("mu"), F.stddev_pop("value").alias("sd"))
+    z = obs.join(stats, SERIES, "left").withColumn(
+        "z", F.when(~finite, F.lit(float("inf"))).when(F.col("sd") > 0, F.abs(F.col("value") - F.col("mu")) / F.col("sd"))
         .otherwise(F.lit(0.0)))
-    model = z.groupBy("type_id").agg(
+    model = z.filter(finite).groupBy("type_id").agg(
         F.percentile_approx("z", 0.5, 1000).alias("z50"),
         F.percentile_approx("z", 0.99, 1000).alias("z99"))
     known = F.broadcast(obs_type.select("type_id", "name").distinct())
-    scored = z.join(F.broadcast(model), "type_id").join(known, "type_id", "left")
+    scored = z.join(F.broadcast(model), "type_id", "left").join(known, "type_id", "left")
     score = F.when(F.col("z99") > 0, F.col("z") / F.col("z99")).otherwise(F.col("z"))
     return scored.select(*OBS_COLUMNS, F.col("name").alias("type_name"),
                          F.col("z").alias("deviation"), score.alias("anomaly_score"),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from obsflow.operators import checks
 from obsflow.operators.merge import apply_rows, load_order, sync_precision, upsert_sites
-from obsflow.schemas import OBS_COLUMNS, SERIES, SITE_COLUMNS
+from obsflow.schemas import OBS_COLUMNS, SERIES, SITE_COLUMNS, TABLES
 from obsflow.sources import deliveries
 from obsflow.sources.tables import Store
 
@@ -220,6 +220,7 @@ def write_load(result: LoadResult, out_dir: str, inputs: list[str] | None = None
     order = ["type_id", "site_id", "method_id", "system_id", "sample_id", "time"]
     (result.observation.sortWithinPartitions(*order)
      .write.mode("errorifexists").partitionBy("type_id").parquet(f"{out}/observation.parquet"))
-    obs = spark.read.parquet(f"{out}/observation.parquet").select(*OBS_COLUMNS)
+    obs = (spark.read.schema(TABLES["observation"]).parquet(f"{out}/observation.parquet")
+           .select(*OBS_COLUMNS))
     return LoadResult(obs, spark.read.parquet(f"{out}/site.parquet"),
                       spark.read.parquet(f"{out}/report.parquet"))

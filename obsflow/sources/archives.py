@@ -97,7 +97,9 @@ def filter_notifications(messages: DataFrame) -> DataFrame:
     no first record (test events); ``created`` is true only for
     ``ObjectCreated:*`` events.
     """
-    rec = F.get(F.from_json("body", NOTIFICATION_SCHEMA)["Records"], 0)
+    # As the only member of an array, a body with text after its object fails.
+    bodies = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), f"ARRAY<STRUCT<{NOTIFICATION_SCHEMA}>>")
+    rec = F.get(F.when(F.size(bodies) == 1, bodies[0])["Records"], 0)
     d = messages.select("message_id", "received_at", rec.alias("r"))
     event = F.col("r.eventName")
     bucket = F.col("r.s3.bucket.name")

@@ -11,6 +11,8 @@ source; the ``delivery_files`` table already has that shape.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,8 @@ def list_directories(spark: SparkSession, pattern: str) -> DataFrame:
     """
     raw = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
            .load(pattern))
-    parent = F.regexp_extract("path", r"^(.*)/[^/]+$", 1)
+    depth = len([p for p in re.sub(r"^[A-Za-z][\w+.-]*:(//[^/]*)?", "", pattern).split("/") if p])
+    parent = F.regexp_extract("path", rf"^((?:[A-Za-z][\w+.-]*:(?://[^/]*)?)?(?:/[^/]+){{{depth}}})/", 1)
     return raw.select(
         F.col("path"), parent.alias("batch"),
         F.col("modificationTime").alias("modified"), F.col("length"),

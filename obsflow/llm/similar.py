@@ -194,11 +194,16 @@ def _possible(pairs: DataFrame, marks: DataFrame) -> DataFrame:
 
 
 def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the pairs ``a, b`` whose sets are similar enough."""
-    side = lambda c: sets.select(F.col("node").alias(c), F.col("found").alias(f"_{c}"))
+    """Those of the pairs ``a, b`` whose sets are similar enough.
+
+    Only sets that a pair names are moved.
+    """
+    pairs = pinned(pairs.distinct())
+    first = join_sized(sets.toDF("a", "_a"), pairs, ["a"], "inner")
+    second = join_sized(sets.toDF("b", "_b"), pinned(pairs.select("b").distinct()), ["b"], "inner")
     both = F.size(F.array_intersect("_a", "_b"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(100 * both >= PERCENT * (F.size("_a") + F.size("_b") - both)).select("a", "b"))
+    return first.join(second, "b").where(
+        100 * both >= PERCENT * (F.size("_a") + F.size("_b") - both)).select("a", "b")
 
 
 def _relabel(roots: DataFrame, links: DataFrame) -> DataFrame:
@@ -262,8 +267,10 @@ def _list_links(lists: DataFrame, sets: DataFrame, roots: DataFrame, links: Data
             break
         before = left
         pairs = _possible(_leaders(open_lists, turn), marks)
-        links = links.union(_compare(pairs.union(first) if turn == 0 else pairs, sets))
-        roots, links = _relabel(roots, links), links.limit(0)
+        if turn == 0:
+            roots = _relabel(roots, links.union(_compare(pairs.union(first), sets)))
+        else:
+            roots = _relabel(roots, _compare(pairs, sets))
     rest = _crossing(near, roots).union(_possible(_members(open_lists), marks))
     return _relabel(roots, _compare(rest, sets))
 

@@ -130,13 +130,12 @@ def with_next(docs: DataFrame) -> DataFrame:
     part = lambda c: F.size(F.filter(F.array(*map(F.lit, cuts)).cast("array<bigint>"), lambda cut: cut <= c))
     first = {r.part: r.id for r in ids.groupBy(part(F.col("id")).alias("part")).agg(F.min("id").alias("id")).collect()}
     order = sorted(first)
-    copies = {first[p]: order[i - 1] for i, p in enumerate(order)}
-    known = F.col("_id")
-    copy = F.coalesce(*[F.when(known == i, F.lit(p)) for i, p in copies.items()], F.lit(None).cast("int"))
+    copies = spark.createDataFrame([(first[p], order[i - 1]) for i, p in enumerate(order)], "_id long, _copy int")
     return (docs.withColumn("_id", F.coalesce("doc_id", F.lit(-(1 << 63))))
+            .join(F.broadcast(copies), "_id", "left")       # a row for each part
             .withColumn("_parts", F.array_compact(F.array(
-                F.struct(part(known).alias("part"), F.lit(False).alias("extra")),
-                F.when(copy.isNotNull(), F.struct(copy.alias("part"), F.lit(True).alias("extra"))))))
+                F.struct(part(F.col("_id")).alias("part"), F.lit(False).alias("extra")),
+                F.when(F.col("_copy").isNotNull(), F.struct(F.col("_copy").alias("part"), F.lit(True).alias("extra"))))))
             .select("doc_id", "text", F.explode("_parts").alias("_part")).select("doc_id", "text", "_part.*")
             .repartition(parts, "part").sortWithinPartitions("part", "extra", "doc_id", "text"))
 

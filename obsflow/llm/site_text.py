@@ -10,6 +10,7 @@ says is never deleted for being repeated, since copies of pages are common.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -44,6 +45,7 @@ class Page(HTMLParser):
         self.templates, self.subtrees = templates, set()
         self.parts: list[str | None] = []       # text, with None between blocks
         self.open: list[tuple] = []             # tag, start in parts, skipped, hash
+        self.names = Counter()                  # open elements by tag
         self.skipping = 0
         self.articles: list[list[str | None]] = []
         self.feed(html)
@@ -63,10 +65,11 @@ class Page(HTMLParser):
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         skipped = tag in SKIPPED or tag not in ("body", "html", *ARTICLE) and bool(named and MARKED.search(named))
         self.skipping += skipped
+        self.names[tag] += 1
         self.open.append((tag, len(self.parts), skipped, xxhash.xxh3_64(f"{tag} {named}")))
 
     def handle_endtag(self, tag: str) -> None:
-        if any(o[0] == tag for o in self.open):
+        if self.names[tag]:
             while self._end() != tag:
                 pass
 
@@ -78,10 +81,11 @@ class Page(HTMLParser):
 
     def _end(self) -> str:
         tag, start, skipped, digest = self.open.pop()
+        self.names[tag] -= 1
         self.skipping -= skipped
         if self.open:
             self.open[-1][3].update(digest.digest())
-        inside = any(o[0] in ARTICLE for o in self.open)
+        inside = any(self.names[a] for a in ARTICLE)
         if tag in ARTICLE and not inside and not self.skipping:
             self.articles.append(self.parts[start:])
         elif tag not in INLINE and not inside and tag not in ("body", "html") and not skipped:

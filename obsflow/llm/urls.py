@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsflow.llm.shared import pinned
+from obsflow.llm.shared import join_sized, pinned
 
 # (host, path prefix, verdict); a rule holds for the host and its subdomains.
 RULES = (
@@ -23,6 +23,7 @@ RULES = (
     ("net", "/es/", "block"),
     ("net", "/fr/", "block"),
 )
+LEVELS = 8           # depth of a tree
 MIN_SUPPORT = 0.02   # a segment value on a smaller share of its branch is variable
 SMOOTHING = 10.0     # pages that the share over all hosts counts for
 DIFFERENT = 1.96     # standard errors between branches that are kept apart
@@ -47,40 +48,43 @@ def apply_rules(urls: DataFrame, rules=RULES) -> DataFrame:
                              "rule_verdict": pick(lambda h, p, v: v)})
 
 
-def add_templates(urls: DataFrame) -> DataFrame:
-    """Add ``template``: the path with its variable segments as ``*``.
+def segment_forms(path: Column) -> Column:
+    """The path's segments; those with a digit vary, and only their form is kept.
 
-    Segments with a digit vary by their form.  Of the others, level by level,
-    a value varies if it holds less than ``MIN_SUPPORT`` of its branch.  One
-    aggregate per level finds the values that stay.
+    From the last of ``LEVELS`` on, segments are one, however many a path has.
     """
-    form = lambda s: F.when(s.rlike(r"[0-9]"), F.regexp_replace(
-        s, r"^.*?(\.[A-Za-z]+)?$", "*$1")).otherwise(s)
-    urls = urls.withColumns({
-        "_segments": F.transform(F.split(F.regexp_replace("path", "^/", ""), "/"), form),
-        "template": F.lit("")})
-    urls = pinned(urls)
-    depth = urls.agg(F.max(F.size("_segments"))).first()[0] or 0
-    for level in range(depth):
+    return F.transform(F.split(F.regexp_replace(path, "^/", ""), "/", LEVELS), lambda s: F.when(
+        s.rlike(r"[0-9]"), F.regexp_replace(s, r"(?s)^.*?(\.[A-Za-z]+)?$", "*$1")).otherwise(s))
+
+
+def path_templates(urls: DataFrame) -> DataFrame:
+    """``host, _segments, template`` with the URLs of known and of blocked verdict.
+
+    Level by level, a segment's value varies (``*``) if it holds less than
+    ``MIN_SUPPORT`` of its branch.  URLs of one host and form are one row.
+    """
+    tree = pinned(urls.groupBy("host", "_segments").agg(
+        F.count(F.lit(1)).alias("n"), F.count("rule_verdict").alias("known"),
+        F.count(F.when(F.col("rule_verdict") == "block", 1)).alias("blocked")).withColumn("template", F.lit("")))
+    for level in range(tree.agg(F.max(F.size("_segments"))).first()[0] or 0):
         segment = F.get("_segments", F.lit(level))
-        values = (urls.where(segment.isNotNull() & ~segment.startswith("*"))
-                  .groupBy("host", "template", segment.alias("_value")).agg(F.count(F.lit(1)).alias("_n")))
+        values = (tree.where(segment.isNotNull() & ~segment.startswith("*"))
+                  .groupBy("host", "template", segment.alias("_value")).agg(F.sum("n").alias("_n")))
         branch = values.groupBy("host", "template").agg(F.sum("_n").alias("_all"))
         rare = (values.join(branch, ["host", "template"])
                 .where(F.col("_n") < MIN_SUPPORT * F.col("_all"))
                 .select("host", "template", "_value", F.lit(True).alias("_rare")))
-        urls = (urls.withColumn("_value", segment).join(rare, ["host", "template", "_value"], "left")
-                .withColumn("template", F.when(F.col("_value").isNull(), F.col("template")).otherwise(
-                    F.concat("template", F.lit("/"), F.when(F.col("_rare"), "*").otherwise(F.col("_value")))))
-                .drop("_value", "_rare"))
-    return urls.drop("_segments")
+        tree = pinned(tree.withColumn("_value", segment).join(rare, ["host", "template", "_value"], "left")
+                      .withColumn("template", F.when(F.col("_value").isNull(), F.col("template")).otherwise(
+                          F.concat("template", F.lit("/"), F.when(F.col("_rare"), "*").otherwise(F.col("_value")))))
+                      .drop("_value", "_rare"))
+    return tree
 
 
-def judge_templates(urls: DataFrame) -> DataFrame:
+def judge_templates(tree: DataFrame) -> DataFrame:
     """``host, template, blocked_share``: smoothed, with similar branches merged."""
-    counts = pinned(urls.groupBy("host", "template").agg(
-        F.count("rule_verdict").alias("known"),
-        F.count(F.when(F.col("rule_verdict") == "block", 1)).alias("blocked")))
+    counts = pinned(tree.groupBy("host", "template").agg(
+        F.sum("known").alias("known"), F.sum("blocked").alias("blocked")))
     share = F.try_divide
     ratio = lambda b, n, prior: (b + SMOOTHING * prior) / (n + SMOOTHING)
     total = counts.agg(F.sum("blocked").alias("b"), F.sum("known").alias("n")).first()
@@ -108,10 +112,14 @@ def filter_urls(pages: DataFrame) -> DataFrame:
     ``pages`` needs ``url``; its columns of the added names are replaced.
     """
     host, path = split_url(F.col("url"))
-    ruled = pinned(add_templates(apply_rules(pages.withColumns({"host": host, "path": path}))))
-    return ruled.join(judge_templates(ruled), ["host", "template"], "left").withColumn(
+    urls = apply_rules(pages.drop("template", "blocked_share").withColumns({"host": host, "path": path}))
+    urls = urls.withColumn("_segments", segment_forms(F.col("path")))
+    tree = path_templates(urls)
+    judged = pinned(tree.join(judge_templates(tree), ["host", "template"]).select(
+        "host", "_segments", "template", "blocked_share"))
+    return join_sized(urls, judged, ["host", "_segments"]).withColumn(
         "verdict", F.coalesce("rule_verdict", F.when(
-            F.col("blocked_share") >= BLOCK_FROM, "block").otherwise("allow"))).drop("rule_verdict")
+            F.col("blocked_share") >= BLOCK_FROM, "block").otherwise("allow"))).drop("rule_verdict", "_segments")
 
 
 def url_verdicts(spark: SparkSession, location: str) -> DataFrame:

@@ -65,7 +65,7 @@ def write_stream(batches, folder: str):
             if out is None:
                 name, record, written = uuid.uuid4().hex, 0, 0
                 out = gzip.GzipFile(fileobj=files.open_output_stream(f"{path}/{name}.stream.gz", compression=None), mode="wb",
-                                    compresslevel=6, mtime=0)
+                                    compresslevel=1, mtime=0)
             payload, page = (html.as_py() or "").encode("utf-8", "replace"), page.as_py()
             digest, http = hashlib.sha1(payload), HTTP.format(length=len(payload)).encode()
             address = "".join((url.as_py() or "").split())

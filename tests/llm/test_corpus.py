@@ -144,6 +144,7 @@ def test_page_text():
     html = ("<html><head><title>t</title></head><body><nav>menu</nav><div class='ad'>buy</div><article><h1>Head</h1>"
             "<p><b>One &amp;  two<br>three<p>Four<div class='comments'>me</div></article><footer>f</footer>")
     assert site_text.Page(html).text() == "Head\nOne & two three\nFour"
+    assert site_text.Page("<div>" * 50_000 + "deep" + "</div>" * 50_000).text() == "deep"
     assert site_text.Page("").text() == "" and site_text.Page("plain").text() == "plain"
 
 
@@ -184,7 +185,8 @@ def test_urls(spark):
     cases = [("http://WWW.Example.com/en/1?x", "www.example.com", "/en/1", "www.example.com/en/", "allow"),
              ("http://a.example.com/en/1", "a.example.com", "/en/1", "example.com/en/", "block"),
              ("http://a.net/fr/#x", "a.net", "/fr/", "net/fr/", "block"), ("http://b.com", "b.com", "", None, None),
-             (None, "", "", None, None), ("no scheme", "", "", None, None)]
+             (None, "", "", None, None), ("no scheme", "", "", None, None),
+             ("http://c.org" + "/a" * 5000, "c.org", "/a" * 5000, None, None)]
     pages = spark.createDataFrame([(i, c[0]) for i, c in enumerate(cases)], "page_id long, url string")
     for row in urls.filter_urls(pages).collect():
         _, host, path, rule, verdict = cases[row.page_id]

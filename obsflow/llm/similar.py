@@ -6,11 +6,11 @@ subset are linked without further comparison.  Large sets are posted in
 inverted lists under their rarest shingles, as many as a partner cannot miss
 all of.  The size between small and large is the one of least estimated cost.
 
-Members of a short list are all paired.  In a long one, as near copies of one
-text make, members are paired with a leader, and only lists whose members then
-lie in several components go on, to another leader or to their pairs between
-components.  So a large group takes few comparisons for each member, yet no
-link that would join two components is left out.  Bitmaps, which bound the
+Each set is first compared with one leader of its lists.  Long lists, as near
+copies of one text make, go on to other leaders while that merges components.
+Then all pairs of a list that lie in different components are compared.  So a
+large group takes few comparisons for each member, yet no link that would join
+two components is left out.  Bitmaps, which bound the
 difference of two sets from below, discard most pairs before sets are compared.
 """
 
@@ -37,7 +37,7 @@ VERIFY_COST = 8        # one posting in an inverted list against one subset
 SKETCH_BITS = 20
 FREQUENT = 3           # doublings above the mean count from which lists are split
 SPLITS = 64
-SHORT_LIST = 24        # members up to which a list is paired in full
+SHORT_LIST = 24        # members up to which a list takes one leader only
 
 
 def least_overlap(a: int, b: int) -> int:
@@ -236,26 +236,19 @@ def _members(lists: DataFrame) -> DataFrame:
             .select("a", "b").distinct())
 
 
-def _crossing(pairs: DataFrame, roots: DataFrame) -> DataFrame:
-    """The pairs whose ends lie in different components."""
-    return (pairs.join(roots.toDF("a", "_a"), "a").join(roots.toDF("b", "_b"), "b")
-            .where("_a != _b").select("a", "b"))
-
-
 def _list_links(lists: DataFrame, sets: DataFrame, roots: DataFrame, links: DataFrame) -> DataFrame:
     """Merge components until no inverted list holds a link between two."""
     marks = pinned(sets.mapInArrow(_marks, "node long, size long, bits array<long>, half array<long>"))
-    width = lists.groupBy("token").agg(F.count(F.lit(1)).alias("width"))
-    lists = lists.join(width, "token")
-    short = lists.where(F.col("width") <= SHORT_LIST).withColumn("root", F.col("node"))
-    near = pinned(_possible(_members(short), marks))
-    long_lists = pinned(lists.where(F.col("width") > SHORT_LIST).drop("width"))
+    # One partner for each node merges most components, so that few pairs of
+    # a list are left to compare.
+    first = _leaders(lists.withColumn("root", F.col("node")), 0)
+    roots = _relabel(roots, links.union(_compare(_possible(first, marks), sets)))
 
-    # One link for each node merges most components; the rest is compared
-    # only where it still joins two.
-    first = near.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    before = None
-    for turn in itertools.count():
+    lists = lists.join(lists.groupBy("token").agg(F.count(F.lit(1)).alias("width")), "token")
+    short = lists.where(F.col("width") <= SHORT_LIST).drop("width")
+    long_lists = pinned(lists.where(F.col("width") > SHORT_LIST).drop("width"))
+    before = math.inf
+    for turn in itertools.count(1):
         open_lists = long_lists.join(roots, "node")
         crossing = (open_lists.groupBy("token", "root").agg(F.count(F.lit(1)).cast("double").alias("n"))
                     .groupBy("token").agg(((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2)
@@ -263,16 +256,12 @@ def _list_links(lists: DataFrame, sets: DataFrame, roots: DataFrame, links: Data
         crossing = pinned(crossing)
         left = crossing.agg(F.sum("pairs")).first()[0] or 0
         open_lists = open_lists.join(crossing.select("token"), "token")
-        if turn and (not left or left > before / 2):
+        if not left or left > before / 2:
             break
         before = left
-        pairs = _possible(_leaders(open_lists, turn), marks)
-        if turn == 0:
-            roots = _relabel(roots, links.union(_compare(pairs.union(first), sets)))
-        else:
-            roots = _relabel(roots, _compare(pairs, sets))
-    rest = _crossing(near, roots).union(_possible(_members(open_lists), marks))
-    return _relabel(roots, _compare(rest, sets))
+        roots = _relabel(roots, _compare(_possible(_leaders(open_lists, turn), marks), sets))
+    rest = _members(join_sized(short, roots, ["node"], "inner")).union(_members(open_lists))
+    return _relabel(roots, _compare(_possible(rest, marks), sets))
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from obsflow.llm import bpe, digests, licenses, mixing, quality, similar, site_text, token_counts, urls, warc
+from obsflow.llm.components import connected_components
 from obsflow.llm.shared import pinned
 
 # Texts made up for these tests: nulls, empty, repeated, short, very long, odd letters.
@@ -140,6 +141,14 @@ def test_similar_groups_equal_all_pairs(spark):
     assert {r.doc_id for r in similar.keep_one_of_each(docs).collect()} == set(root)
 
 
+def test_components_of_chains_and_stars(spark):
+    edges = ([(i, i + 1) for i in range(100, 140)] + [(200, i) for i in range(201, 230)]
+             + [(i, 300) for i in range(250, 260)] + [(7, 7)])
+    got = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
+    assert got == ({i: 100 for i in range(100, 141)} | {i: 200 for i in range(200, 230)}
+                   | {i: 250 for i in [*range(250, 260), 300]})
+
+
 def test_page_text():
     html = ("<html><head><title>t</title></head><body><nav>menu</nav><div class='ad'>buy</div><article><h1>Head</h1>"
             "<p><b>One &amp;  two<br>three<p>Four<div class='comments'>me</div></article><footer>f</footer>")

@@ -302,6 +302,17 @@ def load_sync(spark: SparkSession, location: str, out_dir: str | None = None) ->
     return _load(spark, location, "sync", out_dir).observation
 
 
+def load_directory(spark: SparkSession, pattern: str, location: str, mode: str = "upsert",
+                   out_dir: str | None = None) -> DataFrame:
+    """Load the delivery directories that match the glob ``pattern`` into the store.
+
+    ``mode`` is ``upsert`` or ``sync``.  Returns the resulting observation table.
+    """
+    d = L.Delivery(D.list_directories(spark, pattern), read_store(spark, location))
+    return L.write_load(L.load(d, d.store, mode), output_dir(spark, f"load-{mode}", out_dir),
+                        [location]).observation
+
+
 def load_counts(spark: SparkSession, location: str, out_dir: str | None = None) -> DataFrame:
     """Files found and applied, and table sizes before and after an upsert load."""
     result = _load(spark, location, "upsert", out_dir)

@@ -5,9 +5,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import data_dir
+from deliveries import VALID_CSV, sidecar
 from obsflow.functions.geojson import decode_document
 from obsflow.functions.numbers import parse_double
 from obsflow.functions.timefmt import parse_rfc3339
+from obsflow.jobs import load_directory
 from obsflow.operators.series import step_offset_detection
 from obsflow.sources.archives import filter_notifications
 from obsflow.sources.deliveries import discover_files, list_directories
@@ -43,6 +46,20 @@ def test_files_in_a_subdirectory_are_not_a_batch(spark, scratch):
     assert [r.file for r in discover_files(list_directories(spark, f"{scratch}/*")).collect()] == ["a b.csv"]
 
 
+@pytest.mark.parametrize("mode", ["upsert", "sync"])
+def test_directory_is_loaded_from_its_files(spark, scratch, mode):
+    files = {"drop/b1/a b.csv": VALID_CSV, "drop/b1/a b.json": sidecar(site="DIR1"),
+             "drop/b1/old/w.csv": VALID_CSV, "drop/b1/old/w.json": sidecar(site="DIR2")}
+    for name, text in files.items():
+        os.makedirs(os.path.dirname(f"{scratch}/{name}"), exist_ok=True)
+        with open(f"{scratch}/{name}", "w") as out:
+            out.write(text)
+    loaded = load_directory(spark, f"{scratch}/drop/*", data_dir("sf0.001"), mode, f"{scratch}/out")
+    rows = loaded.where(F.col("site_id").isin("DIR1", "DIR2")).select("site_id", "value").collect()
+    assert sorted(r.value for r in rows) == [-1.41, -0.66, -0.11, -0.0, 0.43, 1.2, 2.5]
+    assert {r.site_id for r in rows} == {"DIR1"}
+
+
 def test_stream_reads_archives_of_any_age(spark, scratch):
     spool, seen = f"{scratch}/spool", []
     os.makedirs(f"{spool}/bucket")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obsflow.llm.shared import pinned
+from obsflow.llm.shared import stored
 
 
 def _is_done(links: DataFrame) -> bool:
@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     then its smaller ones, so that chains shrink to stars.  A star has one row
     per node, and all aggregates combine before the shuffle.
     """
-    current = pinned(edges.where("a != b").select(
+    current = stored(edges.where("a != b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     while not _is_done(current):
         both = current.union(current.select("b", "a")).toDF("a", "b")
@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         large = large.distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a")
-        current = pinned(small.select("a", F.col("m").alias("b")).union(
+        current = stored(small.select("a", F.col("m").alias("b")).union(
             small.select(F.col("b").alias("a"), F.col("m").alias("b"))).where("a != b").distinct())
     return current.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
         current.select("b", "b")).distinct()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,7 +51,18 @@ def pinned(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared folder as a table, for several readers.
+
+    Unlike a checkpoint it is compressed, its size is known to later joins and
+    its small parts are read together.  Column names must differ.
+    """
+    folder = f"{shared_folder(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def join_sized(df: DataFrame, other: DataFrame, on: list[str], how: str = "left") -> DataFrame:
-    """Join ``df`` with a pinned table, broadcast only where counted as small."""
+    """Join ``df`` with a kept table, broadcast only where counted as small."""
     small = other.count() <= BROADCAST_ROWS
     return df.join(F.broadcast(other) if small else other, on, how)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
+import pyarrow.compute as pc
 
 from obsflow.functions.shipping import ship_by_value
 
 SHINGLE = 5
-PIECE = 1 << 20  # bytes hashed at once; longer only where a single word is
+PART = 1 << 22   # bytes of text that a task turns into shingles at once, or one text
+PIECE = 1 << 18  # bytes hashed at once; longer only where a single word is
 
 
 def scramble(x: np.ndarray) -> np.ndarray:
@@ -17,6 +21,20 @@ def scramble(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def by_length(batches):
+    """Cut batches whose second column holds texts into parts of few bytes.
+
+    What is made of a part is several times its size, so a task's memory
+    follows its longest text, not the number of rows in a batch.
+    """
+    for batch in batches:
+        part = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy().astype(np.int64)) // PART
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+        for start, end in itertools.pairwise(cuts):
+            if start < end:
+                yield batch.slice(start, end - start)
+
+
 class ShingleHasher:
     """Hashes the words of UTF-8 texts, A-Z lower-cased, and their shingles.
 

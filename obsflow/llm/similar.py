@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 
 from obsflow.functions.shipping import ship_by_value
 from obsflow.llm.components import connected_components
-from obsflow.llm.shared import join_sized, pinned
-from obsflow.llm.shingles import ShingleHasher
+from obsflow.llm.shared import join_sized, stored
+from obsflow.llm.shingles import ShingleHasher, by_length
 
 PERCENT = 75
 MOST_SMALL = 12        # larger sets have too many subsets for any cost
@@ -70,7 +70,7 @@ def _set_hash(found: np.ndarray) -> int:
 def _profile(batches):
     """Size and set hash of each document; last, shingle counts by bucket."""
     hasher, counts, waiting, held = ShingleHasher(), np.zeros(1 << SKETCH_BITS, np.int64), [], 0
-    for batch in batches:
+    for batch in by_length(batches):
         nodes, sizes = [], []
         for text in batch.column(1):
             found = hasher.shingles(text.as_py())
@@ -104,7 +104,7 @@ def _poster(doublings, boundary: int):
     """Post documents (node, text) under subsets or their rarest shingles."""
     def post(batches):
         hasher, common = ShingleHasher(), doublings.value
-        for batch in batches:
+        for batch in by_length(batches):
             tokens, nodes, sizes, shares, hot = [], [], [], [], []
             for node, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 found = hasher.shingles(text.as_py())
@@ -135,15 +135,30 @@ def _poster(doublings, boundary: int):
 
 
 def _sets(batches):
+    """Sets of documents (node, text) with parity bitmaps.
+
+    A bitmap has at least twice as many bits as its set has members; ``half`` is
+    the bitmap folded once, for partners with one of half the size.
+    """
     hasher = ShingleHasher()
-    for batch in batches:
+    for batch in by_length(batches):
         found = [hasher.shingles(text.as_py()) for text in batch.column(1)]
-        offsets = np.concatenate(([0], np.cumsum([len(f) for f in found]))).astype(np.int32)
-        values = np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)
-        nodes = [_set_hash(f) if len(f) else None for f in found]
+        bits, halves = [], []
+        for shingles in found:
+            width = max(128, 1 << (2 * len(shingles) - 1).bit_length())
+            low = (shingles & np.uint64(width - 1)).astype(np.int64)
+            odd = np.packbits(np.bincount(low, minlength=width) & 1).view(np.int64)
+            bits.append(odd)
+            halves.append(odd[:len(odd) // 2] ^ odd[len(odd) // 2:])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(nodes, pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))],
-            ["node", "found"])
+            [pa.array([_set_hash(f) if len(f) else None for f in found], pa.int64()),
+             pa.array([len(f) for f in found], pa.int64()), _lists(found), _lists(bits), _lists(halves)],
+            ["node", "size", "found", "bits", "half"])
+
+
+def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    offsets = np.concatenate(([0], np.cumsum([len(a) for a in arrays]))).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(arrays).view(np.int64)))
 
 
 def _subset_links(lists: DataFrame) -> DataFrame:
@@ -159,28 +174,9 @@ def _subset_links(lists: DataFrame) -> DataFrame:
             .select(F.col("node").alias("a"), F.col("first.node").alias("b")).distinct())
 
 
-def _marks(batches):
-    """Parity bitmaps of at least twice as many bits as a set has members.
-
-    ``half`` is the bitmap folded once, for partners with one of half the size.
-    """
-    for batch in batches:
-        bits, halves = [], []
-        for found in batch.column(1):
-            found = found.values.to_numpy()
-            width = max(128, 1 << (2 * len(found) - 1).bit_length())
-            odd = np.packbits(np.bincount(found & (width - 1), minlength=width) & 1).view(np.int64)
-            bits.append(odd)
-            halves.append(odd[:len(odd) // 2] ^ odd[len(odd) // 2:])
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([len(f) for f in batch.column(1)], pa.int64()),
-             pa.array(bits, pa.list_(pa.int64())), pa.array(halves, pa.list_(pa.int64()))],
-            ["node", "size", "bits", "half"])
-
-
-def _possible(pairs: DataFrame, marks: DataFrame) -> DataFrame:
+def _possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Drop pairs ``a, b`` that sizes or bitmaps prove to be too different."""
-    side = lambda c: marks.select(F.col("node").alias(c), F.struct("size", "bits", "half").alias(f"_{c}"))
+    side = lambda c: sets.select(F.col("node").alias(c), F.struct("size", "bits", "half").alias(f"_{c}"))
     a, b = F.col("_a"), F.col("_b")
     wide, other = F.size(a["bits"]), F.size(b["bits"])
     differing = F.aggregate(F.zip_with(
@@ -198,9 +194,9 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
     Only sets that a pair names are moved.
     """
-    pairs = pinned(pairs.distinct())
+    pairs, sets = stored(pairs.distinct()), sets.select("node", "found")
     first = join_sized(sets.toDF("a", "_a"), pairs, ["a"], "inner")
-    second = join_sized(sets.toDF("b", "_b"), pinned(pairs.select("b").distinct()), ["b"], "inner")
+    second = join_sized(sets.toDF("b", "_b"), stored(pairs.select("b").distinct()), ["b"], "inner")
     both = F.size(F.array_intersect("_a", "_b"))
     return first.join(second, "b").where(
         100 * both >= PERCENT * (F.size("_a") + F.size("_b") - both)).select("a", "b")
@@ -208,10 +204,10 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _relabel(roots: DataFrame, links: DataFrame) -> DataFrame:
     """Merge the components ``node, root`` that the links ``a, b`` join."""
-    ends = (links.join(roots.toDF("a", "_a"), "a", "left").join(roots.toDF("b", "_b"), "b", "left")
+    ends = (join_sized(join_sized(links, roots.toDF("a", "_a"), ["a"]), roots.toDF("b", "_b"), ["b"])
             .select(F.coalesce("_a", "a").alias("a"), F.coalesce("_b", "b").alias("b")))
     merged = connected_components(ends).toDF("root", "_root")
-    return pinned(roots.join(merged, "root", "left").select("node", F.coalesce("_root", "root").alias("root")))
+    return stored(join_sized(roots, merged, ["root"]).select("node", F.coalesce("_root", "root").alias("root")))
 
 
 def _leaders(lists: DataFrame, turn: int) -> DataFrame:
@@ -238,30 +234,29 @@ def _members(lists: DataFrame) -> DataFrame:
 
 def _list_links(lists: DataFrame, sets: DataFrame, roots: DataFrame, links: DataFrame) -> DataFrame:
     """Merge components until no inverted list holds a link between two."""
-    marks = pinned(sets.mapInArrow(_marks, "node long, size long, bits array<long>, half array<long>"))
     # One partner for each node merges most components, so that few pairs of
     # a list are left to compare.
     first = _leaders(lists.withColumn("root", F.col("node")), 0)
-    roots = _relabel(roots, links.union(_compare(_possible(first, marks), sets)))
+    roots = _relabel(roots, links.union(_compare(_possible(first, sets), sets)))
 
     lists = lists.join(lists.groupBy("token").agg(F.count(F.lit(1)).alias("width")), "token")
     short = lists.where(F.col("width") <= SHORT_LIST).drop("width")
-    long_lists = pinned(lists.where(F.col("width") > SHORT_LIST).drop("width"))
+    long_lists = stored(lists.where(F.col("width") > SHORT_LIST).drop("width"))
     before = math.inf
     for turn in itertools.count(1):
         open_lists = long_lists.join(roots, "node")
         crossing = (open_lists.groupBy("token", "root").agg(F.count(F.lit(1)).cast("double").alias("n"))
                     .groupBy("token").agg(((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2)
                                           .alias("pairs")).where("pairs > 0"))
-        crossing = pinned(crossing)
+        crossing = stored(crossing)
         left = crossing.agg(F.sum("pairs")).first()[0] or 0
         open_lists = open_lists.join(crossing.select("token"), "token")
         if not left or left > before / 2:
             break
         before = left
-        roots = _relabel(roots, _compare(_possible(_leaders(open_lists, turn), marks), sets))
+        roots = _relabel(roots, _compare(_possible(_leaders(open_lists, turn), sets), sets))
     rest = _members(join_sized(short, roots, ["node"], "inner")).union(_members(open_lists))
-    return _relabel(roots, _compare(_possible(rest, marks), sets))
+    return _relabel(roots, _compare(_possible(rest, sets), sets))
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -272,24 +267,25 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     a null ``doc_id`` never names a component unless all of it is null.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    profiles = pinned(texts.mapInArrow(_profile, "doc_id long, node long, n_shingles long, sketch binary"))
+    profiles = stored(texts.mapInArrow(_profile, "doc_id long, node long, n_shingles long, sketch binary"))
     doublings = texts.sparkSession.sparkContext.broadcast(_doublings(profiles))
     profiles = profiles.where("sketch is null").drop("sketch")
     small = {r[0]: r[1] for r in profiles.where(F.col("n_shingles").between(1, 2 * MOST_SMALL))
              .groupBy("n_shingles").count().collect()}
     boundary = choose_boundary(small)
 
-    nodes = pinned(profiles.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least")))
+    nodes = stored(profiles.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least")))
 
     split = F.when(F.col("hot"), F.pmod("node", F.lit(SPLITS))).otherwise(F.lit(0))
     posted = _texts_of(texts, nodes).mapInArrow(
         _poster(doublings, boundary), "token long, node long, size int, share short, hot boolean")
-    lists = pinned(posted.withColumn("split", split)
+    lists = stored(posted.withColumn("split", split)
                    .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("token", "split")))
                    .where("n > 1 or hot").select("token", "node", "size", "share"))
     inverted = lists.where("share = 0").select("token", "node", "size")
-    sets = pinned(_texts_of(texts, nodes.join(inverted.select("node").distinct(), "node"))
-                  .mapInArrow(_sets, "node long, found array<long>").where("node is not null"))
+    sets = stored(_texts_of(texts, nodes.join(inverted.select("node").distinct(), "node"))
+                  .mapInArrow(_sets, "node long, size long, found array<long>, bits array<long>, half array<long>")
+                  .where("node is not null"))
     roots = nodes.select("node", F.col("node").alias("root"))
     roots = _list_links(inverted, sets, roots, _subset_links(lists.where("share > 0")))
     names = roots.join(nodes, "node").groupBy("root").agg(F.min("least").alias("component_id"))
@@ -299,7 +295,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
 def _texts_of(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     """``node, text`` of the document that ``least`` names, for each node."""
-    wanted = pinned(nodes.where("least is not null").select(F.col("least").alias("doc_id"), "node"))
+    wanted = stored(nodes.where("least is not null").select(F.col("least").alias("doc_id"), "node"))
     return join_sized(texts, wanted, ["doc_id"], "inner").select("node", "text")
 
 
@@ -310,7 +306,7 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     component's name is the one that is kept.  Repeated rows of it stay too.
     """
     others = similar_groups(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return join_sized(docs, pinned(others), ["doc_id"], "left_anti")
+    return join_sized(docs, stored(others), ["doc_id"], "left_anti")
 
 
 def document_groups(spark: SparkSession, location: str) -> DataFrame:

@@ -13,8 +13,8 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from obsflow.llm import (bpe, digests, licenses, mixing, quality, shingles, similar, site_text, token_counts, urls,
-                         warc)
+from obsflow.llm import bpe, digests, licenses, mixing, quality, similar, site_text, token_counts, urls, warc
+from obsflow.llm import shingles as shingle_sets
 from obsflow.llm.components import connected_components
 from obsflow.llm.shared import pinned
 
@@ -206,9 +206,9 @@ def test_urls(spark):
 
 
 def test_batches_are_cut_by_length_without_losing_rows(monkeypatch):
-    monkeypatch.setattr(shingles, "PART", 10)
+    monkeypatch.setattr(shingle_sets, "PART", 10)
     texts = [b"", None, b"abc", b"x" * 35, None, b"y" * 9, b"z" * 9, b""]
     batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts, pa.binary())], ["id", "text"])
-    parts = list(shingles.by_length([batch.slice(0, 0), batch]))
+    parts = list(shingle_sets.by_length([batch.slice(0, 0), batch]))
     assert [row for part in parts for row in part.column(0).to_pylist()] == list(range(len(texts)))
     assert max(sum(len(t or b"") for t in part.column(1).to_pylist()[1:]) for part in parts) < 10

@@ -328,13 +328,15 @@ def daily_interpolation(obs: DataFrame) -> DataFrame:
 
 
 def step_offset_detection(obs: DataFrame, window_days: int = 10,
-                          threshold: float = 5.0) -> DataFrame:
+                          threshold: float = 5.0, min_values: int = 3) -> DataFrame:
     """Sudden offsets in displacement series: epoch, size and significance.
 
     Rows are first reduced to daily means (a series' daily table is bounded
     by its time span, not its row count, so a window per series is safe).
-    At each day the mean of the ``window_days`` daily values after it is
-    compared with the mean of those before; a step is reported where the
+    At each day with data the mean of the daily values in the ``window_days``
+    days from it on is compared with the mean of those in the days before;
+    days may be missing, but each side must hold ``min_values`` daily values,
+    so that no single day makes up a mean.  A step is reported where the
     difference exceeds ``threshold`` times the series' robust day-to-day
     scatter and is the largest within the window.
     """
@@ -356,10 +358,10 @@ def step_offset_detection(obs: DataFrame, window_days: int = 10,
     scatter = s.groupBy(*SERIES).agg(
         (F.percentile_approx(F.abs("diff"), 0.5, 1000) * 1.4826).alias("scatter"))
     j = s.join(scatter, SERIES).withColumn("z", F.abs("step") / F.col("scatter"))
-    full = (F.col("nb") == window_days) & (F.col("na") == window_days)
-    peak = F.max(F.when(full, F.col("z"))).over(w.rangeBetween(-window_days, window_days))
+    judged = (F.col("nb") >= min_values) & (F.col("na") >= min_values)
+    peak = F.max(F.when(judged, F.col("z"))).over(w.rangeBetween(-window_days, window_days))
     return (j.filter(F.col("scatter") > 0).withColumn("peak", peak)
-            .filter(full & (F.col("z") > threshold) & (F.col("z") == F.col("peak")))
+            .filter(judged & (F.col("z") > threshold) & (F.col("z") == F.col("peak")))
             .select(*SERIES, F.col("day").alias("epoch"), F.col("step").alias("offset"),
                     F.col("z").alias("significance")))
 

@@ -93,3 +93,13 @@ def test_both_of_two_steps_are_found(spark):
                       F.lit("m").alias("method_id"), F.lit("s").alias("system_id"), F.lit("n").alias("sample_id"),
                       "time", (level + F.col("id") % 2 * 0.1).alias("value"), F.lit(1.0).alias("error"))
     assert sorted(round(r.offset) for r in step_offset_detection(obs).collect()) == [9, 15]
+
+
+def test_step_is_found_in_a_series_with_missing_days(spark):
+    days = spark.range(200).filter("id % 10 in (0, 3, 4, 8)").withColumn("time", F.timestamp_seconds(F.col("id") * 86_400))
+    obs = days.select(F.lit("x").alias("site_id"), F.lit("e").alias("type_id"), F.lit("m").alias("method_id"),
+                      F.lit("s").alias("system_id"), F.lit("n").alias("sample_id"), "time",
+                      (F.when(F.col("id") >= 100, 9.0).otherwise(0.0) + F.col("id") % 3 * 0.1).alias("value"),
+                      F.lit(1.0).alias("error"))
+    found = step_offset_detection(obs).collect()
+    assert [(str(r.epoch), round(r.offset)) for r in found] == [("1970-04-11", 9)]

@@ -87,12 +87,14 @@ class WordBpe:
         if "<|" in text:
             return [w for i, part in enumerate(self.marks.split(text))
                     for w in ([part] if i % 2 else self._words(part))]
-        if self.unusual.search(text):
+        # Letters and marks in the usual range can compose to letters beyond it.
+        composed = text if text.isascii() else unicodedata.normalize("NFC", text)
+        if self.unusual.search(composed):
             return self._words(text)
         if not text.isascii():
             # Lower-casing letter by letter: no final form of the letter sigma.
-            text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
-        return text.lower().split()
+            composed = composed.replace("Σ", "σ")
+        return composed.lower().split()
 
     def _words(self, text: str) -> list[str]:
         """Words by the library itself: what a letter is depends on its version."""

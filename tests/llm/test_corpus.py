@@ -7,10 +7,12 @@ import itertools
 import math
 import os
 import random
+import unicodedata
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from obsflow.llm import bpe, digests, licenses, mixing, quality, similar, site_text, token_counts, urls, warc
@@ -109,6 +111,15 @@ def test_tokens_equal_the_library(docs, tokenizer):
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_decomposed_letters_equal_the_library(spark, tokenizer):
+    # Made up for the test: letters as base and combining marks.
+    texts = [unicodedata.normalize("NFD", t) for t in ("Tiếng Việt, (Việt). Đẹp!", "Été, déjà: «ΐ»", "Ạ́,b")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    library = Tokenizer.from_file(tokenizer)
+    for row in bpe.encode(docs, tokenizer).collect():
+        assert np.frombuffer(row.ids, "<u4").tolist() == library.encode(texts[row.doc_id], add_special_tokens=False).ids
+
+
 def test_token_counts_equal_the_library(docs):
     pieces = token_counts.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], token_counts.VOCABULARY))
     library = Tokenizer(models.Unigram(pieces, 0, False))

@@ -42,7 +42,11 @@ def entropy_levels(data: np.ndarray) -> np.ndarray:
 
 
 def _features(data: np.ndarray, rarity: np.ndarray) -> np.ndarray:
-    """Start of every feature in ``data``, in order."""
+    """Start of every feature in ``data``, in order; at least one.
+
+    Where no window wins often enough, those with the most wins are features.
+    A text that repeats a phrase has very many of them, so equal ones count once.
+    """
     levels = entropy_levels(data)
     key = rarity[levels] << 32 | np.arange(len(levels))
     span, reach = min(WINDOW, len(key)), 1
@@ -51,7 +55,12 @@ def _features(data: np.ndarray, rarity: np.ndarray) -> np.ndarray:
         key = np.minimum(key[:-step], key[step:])
         reach += step
     winners, wins = np.unique(key & 0xFFFFFFFF, return_counts=True)
-    return winners[wins >= min(LEAST_WINS, len(key))]
+    enough, most = min(LEAST_WINS, len(key)), wins.max()
+    if most >= enough:
+        return winners[wins >= enough]
+    best = winners[wins == most]
+    windows = np.lib.stride_tricks.sliding_window_view(data, WINDOW)[best]
+    return best[np.sort(np.unique(windows, axis=0, return_index=True)[1])]
 
 
 def fingerprint(text: bytes, rarity: np.ndarray) -> np.ndarray:

@@ -203,6 +203,19 @@ def test_fingerprints(docs):
     assert rows[8].near_next > 0.9 and rows[9].near_next < 0.2 < 0.6 < rows[9].near_edited
 
 
+def test_every_text_has_a_feature():
+    letters = random.Random(3)
+    ranks = np.array(letters.sample(range(digests.LEVELS), digests.LEVELS))
+    made_up = lambda n: "".join(letters.choices("abcdefghij klmnop", k=n)).encode()
+    for size in range(64, 201):
+        for _ in range(5):
+            a, b = (digests.fingerprint(made_up(size), ranks) for _ in range(2))
+            assert a.any() and b.any() and digests.likeness(a, b) < 0.5
+    for phrase in (b"a", b"ab", b"so on, "):
+        short, long = (digests.fingerprint(phrase * n, ranks) for n in (100, 3000))
+        assert short.any() and len(long) == 1 and digests.likeness(short, long) == 1
+
+
 def test_urls(spark):
     cases = [("http://WWW.Example.com/en/1?x", "www.example.com", "/en/1", "www.example.com/en/", "allow"),
              ("http://a.example.com/en/1", "a.example.com", "/en/1", "example.com/en/", "block"),

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.functions.numbers import ewkb_point
-from obsflow.operators import checks, integrity, keys, merge, series
+from obsflow.operators import checks, integrity, keys, merge, sequence, series
 from obsflow.plans import load as L
 from obsflow.schemas import OBS_COLUMNS, OBS_KEY, SERIES, SITE_COLUMNS
 from obsflow.sources import archives as A
@@ -384,37 +384,50 @@ def register_catalogue(spark: SparkSession, location: str,
 def batch_equals_single_files(spark: SparkSession, location: str) -> DataFrame:
     """Per batch: does upserting it at once equal upserting its files one by one?
 
-    ``A`` reduces each batch's applied rows per key to the greatest
-    (file, row); ``B`` first keeps each file's last row per key, then lets
-    the file latest in name order win - the file-by-file application.  Both
-    are merged with the stored keys (unchanged rows are common to both), so
-    ``rows_batch`` and ``rows_single`` are the stored distinct keys plus the
-    keys each adds.
+    ``A`` is what the load's merge makes of the store and the batch.  ``B``
+    does without the merge: the batch's applied files take turns in name
+    order, stored rows come first, and the last turn to write a key wins.
+
+    One merge serves all batches: each gets a copy of the stored (site, type)
+    scopes it names, told apart by a prefix of the site ID.  The whole store
+    is merged once more without a delivery and stands for all other scopes.
     """
     d = _delivery(spark, location)
-    rows = d.typed_rows().join(_applied(d), ["batch", "stem"], "left_semi")
-    a = (rows.groupBy("batch", *OBS_KEY)
-         .agg(F.max(F.struct("file", "row", "value", "error")).alias("w"))
-         .select("batch", *OBS_KEY, F.col("w.value").alias("va"), F.col("w.error").alias("ea")))
-    per_file = (rows.groupBy("batch", "file", *OBS_KEY)
-                .agg(F.max(F.struct("row", "value", "error")).alias("w")))
-    b = (per_file.groupBy("batch", *OBS_KEY)
-         .agg(F.max(F.struct("file", "w")).alias("x"))
-         .select("batch", *OBS_KEY, F.col("x.w.value").alias("vb"),
-                 F.col("x.w.error").alias("eb")))
-    stored = _obs(spark, location).select(*OBS_KEY).distinct().withColumn("old", F.lit(True))
-    n_stored = stored.select(F.count(F.lit(1))).scalar()
-    j = a.join(b, ["batch", *OBS_KEY], "full").join(stored, OBS_KEY, "left")
-    same = F.col("va").eqNullSafe(F.col("vb")) & F.col("ea").eqNullSafe(F.col("eb"))
-    per_batch = j.groupBy("batch").agg(
-        F.count(F.when(F.col("va").isNotNull() & F.col("old").isNull(), 1)).alias("new_a"),
-        F.count(F.when(F.col("vb").isNotNull() & F.col("old").isNull(), 1)).alias("new_b"),
-        F.count(F.when(~same, 1)).alias("diff"))
-    batches = d.verdict.select("batch").distinct()
-    return (batches.join(per_batch, "batch", "left")
-            .select("batch", (n_stored + F.coalesce("new_a", F.lit(0))).alias("rows_batch"),
-                    (n_stored + F.coalesce("new_b", F.lit(0))).alias("rows_single"),
-                    (F.coalesce("diff", F.lit(0)) == 0).alias("equal")))
+    rows = L.materialize(_ordered_rows(d, _applied(d)).select("batch", "file", "row", "order", *OBS_COLUMNS))
+    scopes = rows.select("batch", *merge.SCOPE).distinct()
+    # A load may keep any of the stored rows that share a key; here they share their values too.
+    stored = (_obs(spark, location).groupBy(*OBS_KEY)
+              .agg(F.min(F.struct("value", "error")).alias("w"), F.count(F.lit(1)).alias("n"))
+              .select(*OBS_KEY, "w.value", "w.error", F.explode(F.expr("sequence(1, n)")).alias("_"))).drop("_")
+    copies = L.materialize(stored.join(scopes, merge.SCOPE).select("batch", *OBS_COLUMNS).unionByName(
+        stored.select(F.lit("").alias("batch"), *OBS_COLUMNS)))
+
+    marked = lambda df: df.withColumn("site_id", F.concat("batch", F.lit("\0"), "site_id"))
+    parts = F.split("site_id", "\0", 2)
+    a = (merge.upsert_observations(marked(copies).select(*OBS_COLUMNS), marked(rows))
+         .withColumns({"batch": F.coalesce(parts[0], F.lit("")), "site_id": parts[1]}))
+    turns = sequence.rank_within(rows.select("batch", "file").distinct(), ["batch"], ["file"], out="turn")
+    written = rows.join(turns.select("batch", "file", "turn"), ["batch", "file"])
+    b = (copies.withColumns({"turn": F.lit(0).cast("long"), "row": F.lit(0)})
+         .unionByName(written.select("batch", *OBS_COLUMNS, F.col("turn").cast("long"), "row"))
+         .groupBy("batch", *OBS_KEY).agg(F.max_by(F.struct("value", "error"), F.struct("turn", "row")).alias("w"))
+         .select("batch", *OBS_KEY, "w.value", "w.error"))
+
+    side = lambda df, in_a: df.select("batch", *OBS_COLUMNS, F.lit(in_a).alias("a"), F.lit(1 - in_a).alias("b"))
+    counts = ["a", "b", "differ"]
+    per_scope = L.materialize(
+        side(a, 1).unionByName(side(b, 0)).groupBy("batch", *OBS_COLUMNS).agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
+        .groupBy("batch", *merge.SCOPE).agg(F.sum("a").alias("a"), F.sum("b").alias("b"),
+                                            F.count(F.when(F.col("a") != F.col("b"), 1)).alias("differ")))
+    alone = per_scope.filter("batch = ''").drop("batch")
+    replaced = alone.join(scopes, merge.SCOPE).select("batch", *[(-F.col(c)).alias(c) for c in counts])
+    changes = (per_scope.filter("batch <> ''").select("batch", *counts).unionByName(replaced)
+               .groupBy("batch").agg(*[F.sum(c).alias(c) for c in counts]))
+    whole = alone.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(f"all_{c}") for c in counts])
+    total = lambda c: F.col(f"all_{c}") + F.coalesce(c, F.lit(0))
+    return (d.verdict.select("batch").distinct().join(changes, "batch", "left").crossJoin(F.broadcast(whole))
+            .select("batch", total("a").alias("rows_batch"), total("b").alias("rows_single"),
+                    (total("differ") == 0).alias("equal")))
 
 
 # --- stored tables ----------------------------------------------------------

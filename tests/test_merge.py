@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from deliveries import VALID_CSV, listing, sidecar, store_with
+from obsflow import jobs
 from obsflow.operators import merge
 from obsflow.plans.load import Delivery, load, write_load
-from obsflow.schemas import OBS_COLUMNS, TABLES
+from obsflow.schemas import OBS_COLUMNS, OBS_KEY, TABLES
 
 UTC = dt.timezone.utc
 EXTRA = VALID_CSV + "2015-07-08T00:00:00.000000Z,0.12,1.2\n"
@@ -158,3 +159,14 @@ def test_distributed_numbering(spark):
 def test_columns_of_loaded_tables(spark):
     r = _load(spark, {"b/TST1_e.csv": VALID_CSV, "b/TST1_e.json": sidecar()}, "upsert")
     assert r.observation.columns == OBS_COLUMNS
+
+
+def test_a_merge_that_loses_rows_is_not_reported_as_equal(spark, monkeypatch):
+    location = data_dir("sf0.001")
+    right = {r.batch: r for r in jobs.batch_equals_single_files(spark, location).collect()}
+    assert all(r.equal and r.rows_batch == r.rows_single for r in right.values())
+    monkeypatch.setattr(merge, "upsert_observations",
+                        lambda stored, rows: stored.select(*OBS_COLUMNS).dropDuplicates(OBS_KEY))
+    lossy = jobs.batch_equals_single_files(spark, location).collect()
+    assert {r.batch for r in lossy} == set(right) and not all(r.equal for r in lossy)
+    assert all(r.rows_single == right[r.batch].rows_single for r in lossy)

@@ -3,9 +3,9 @@
 Each notice in ``NOTICES`` is a template with a mandatory key phrase.  The
 corpus tells how rare each licence word is, and a template is posted under
 its rarest words (``ANCHORS`` of them) with their positions.  A text is looked
-up by the anchors it holds; an occurrence counts where a second anchor, if the
-template has one, stands at the right distance and the key phrase follows in
-place.  All of it runs inside each row, so no text is moved.
+up by all anchors it holds, and each gives a start of the notice; a start counts
+where two anchors, if the template has as many, agree on it and the key phrase is
+in place.  All of it runs inside each row, so no text is moved.
 
 Words are runs of letters, digits and non-ASCII characters; only A-Z are
 lower-cased.
@@ -103,21 +103,18 @@ def build_index(rarity: dict[str, float]) -> list[Template]:
 
 
 def _places(words: Column, hits: Column, t: Template) -> Column:
-    """Starts of ``t``: anchors agree on it and the key phrase is in place.
+    """Starts of ``t``: two anchors agree on it and the key phrase is in place.
 
     A start may lie before the text if the notice's first words are missing.
     """
-    first, *others = t.anchors
-    at = lambda start, i: F.get(words, start + i)
-    starts = F.transform(F.filter(hits, lambda h: h["word"] == t.words[first]),
-                         lambda h: h["at"] - first)
+    in_place = lambda start, i: F.coalesce(F.get(words, start + i) == t.words[i], F.lit(False))
+    starts_by = lambda i: F.transform(F.filter(hits, lambda h: h["word"] == t.words[i]), lambda h: h["at"] - i)
+    starts = F.array_distinct(F.concat(*map(starts_by, t.anchors)))
 
     def holds(start: Column) -> Column:
-        agree = F.lit(False) if others else F.lit(True)
-        for i in others:
-            agree |= at(start, i) == t.words[i]
-        for i, word in enumerate(t.key, t.key_at):
-            agree &= F.coalesce(at(start, i) == word, F.lit(False))
+        agree = sum(in_place(start, i).cast("int") for i in t.anchors) >= min(2, len(t.anchors))
+        for i in range(t.key_at, t.key_at + len(t.key)):
+            agree &= in_place(start, i)
         return agree
 
     return F.filter(starts, holds)
@@ -131,7 +128,7 @@ def find_licenses(docs: DataFrame, index: list[Template], rarity: dict[str, floa
     rarity-weighted words found in place.  Both are empty where none are.
     """
     words = F.col("words")
-    lookup = F.array(*[F.lit(w) for w in sorted({t.words[t.anchors[0]] for t in index})])
+    lookup = F.array(*[F.lit(w) for w in sorted({t.words[i] for t in index for i in t.anchors})])
     hits = F.when(F.arrays_overlap(words, lookup), F.filter(
         F.transform(words, lambda w, i: F.struct(w.alias("word"), i.alias("at"))),
         lambda h: F.array_contains(lookup, h["word"]))).otherwise(

@@ -91,6 +91,14 @@ def test_license_places(docs):
     assert not rows[0].base and not rows[8].base
 
 
+def test_license_without_its_first_words(spark):
+    text = "hereby granted, free of charge, to any person obtaining a copy"
+    found = spark.createDataFrame([(text,)], "text string").select(licenses.licence_words(F.col("text")).alias("words"))
+    rarity = {w: 1.0 for t in licenses.templates() for w in t.words} | {"permission": 3.0, "hereby": 2.0, "granted": 2.0}
+    row = licenses.find_licenses(found, licenses.build_index(rarity), rarity).first()
+    assert [(n.label, n.at) for n in row.notices] == [("MIT", -2)]
+
+
 def test_mix_reaches_targets_and_repeats_itself(spark):
     docs = spark.createDataFrame([(i, "w " * 10, f"s{i % 4}") for i in range(8000)],
                                  "doc_id long, text string, source string")

@@ -1,10 +1,11 @@
 """Main text of web pages, with what a site repeats on its pages removed.
 
-Each page is parsed into elements.  Subtrees outside the article are hashed
-and counted per host; those on many pages of a host are its template and are
-deleted, as are elements whose tag, role or class says that they are no part
-of the article (menus, forms, notices, adverts, comments).  What an article
-says is never deleted for being repeated, since copies of pages are common.
+Each page is parsed into elements.  Subtrees are hashed and counted per host;
+those on many pages of a host are its template and are deleted, inside an
+article too, as are elements whose tag, role or class says that they are no
+part of the article (menus, forms, notices, adverts, comments).  Copies of pages
+are common, so near copies on a host count as one page together: what only they
+share is no template.
 """
 
 from __future__ import annotations
@@ -13,16 +14,22 @@ import re
 from collections import Counter
 from html.parser import HTMLParser
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.functions.shipping import ship_by_value
-from obsflow.llm.shared import join_sized, pinned
+from obsflow.llm.shared import join_sized, pinned, stored
+from obsflow.llm.shingles import scramble
 
 MIN_PAGES = 5          # a template stands on at least so many pages of a host,
 MIN_SHARE = 0.2        # and on at least this share of them
+PAGE = 1 << 40         # what a page without copies counts; copies share it
+MARKS, LEAST = 8, 6    # marks of a page, and least hashes that make one
+RUN = 24               # bytes from a word's start that are hashed together
+FACTORS = scramble(np.arange(1, MARKS * LEAST + 1, dtype=np.uint64)) | np.uint64(1)
 
 SKIPPED = frozenset("nav header footer aside form script style noscript template iframe svg button select "
                     "textarea dialog menu object title head".split())
@@ -38,7 +45,7 @@ MARKED = re.compile(
 
 
 class Page(HTMLParser):
-    """Collects the text blocks of a page, and hashes of subtrees outside its article."""
+    """Collects the text blocks of a page, and hashes of the subtrees they stand in."""
 
     def __init__(self, html: str, templates: frozenset = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
@@ -88,7 +95,7 @@ class Page(HTMLParser):
         inside = any(self.names[a] for a in ARTICLE)
         if tag in ARTICLE and not inside and not self.skipping:
             self.articles.append(self.parts[start:])
-        elif tag not in INLINE and not inside and tag not in ("body", "html") and not skipped:
+        elif tag not in INLINE and tag not in ("body", "html") and not skipped and not self.skipping:
             found = digest.intdigest() - (1 << 63)
             self.subtrees.add(found)
             if found in self.templates:
@@ -109,15 +116,31 @@ class Page(HTMLParser):
         return "\n".join(filter(None, blocks))
 
 
-def _subtrees(batches):
+def copy_marks(text: str) -> np.ndarray:
+    """Numbers of which near copies nearly always share one, and other texts rarely.
+
+    Each mark joins the least hashes, by several hash functions, of all runs of words.
+    """
+    if not text:
+        return np.zeros(0, np.int64)
+    data = b" " + text.encode("utf-8", "replace") + bytes(RUN)
+    starts = np.flatnonzero(np.frombuffer(data, np.uint8)[:-RUN] <= 32) + 1
+    longs = np.ndarray(len(data) - 7, "<u8", data, strides=1)      # the eight bytes from each byte on
+    least = np.full(len(FACTORS), ~np.uint64(0))
+    for at in np.split(starts, range(1 << 14, len(starts), 1 << 14)):
+        runs = scramble(sum(longs[at + i] * FACTORS[i] for i in range(0, RUN, 8)))
+        least = np.minimum(least, (runs[:, None] * FACTORS).min(axis=0))
+    joined = (least.reshape(MARKS, LEAST) * FACTORS.reshape(MARKS, LEAST)).sum(axis=1, dtype=np.uint64)
+    return scramble(joined).view(np.int64)
+
+
+def _parsed(batches):
     for batch in batches:
-        hosts, hashes = [], []
-        for host, html in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            found = Page(html.as_py() or "").subtrees
-            hosts += [host] * (len(found) + 1)
-            hashes += [*found, None]            # one row without a hash counts the page
-        yield pa.RecordBatch.from_pydict({"host": hosts, "subtree": hashes}, pa.schema(
-            [("host", pa.string()), ("subtree", pa.int64())]))
+        pages = [Page(html.as_py() or "") for html in batch.column(1)]
+        hashes = pa.list_(pa.int64())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array([list(p.subtrees) for p in pages], hashes),
+             pa.array([copy_marks(p.text()) for p in pages], hashes)], ["host", "subtrees", "marks"])
 
 
 def host_of(url: str):
@@ -127,12 +150,23 @@ def host_of(url: str):
 def site_templates(pages: DataFrame) -> DataFrame:
     """``_host, templates``: hashes of the subtrees that a host repeats.
 
-    Counts combine before the shuffle, so a host with very many pages is one
-    row per subtree and task.
+    A page that shares a mark with others counts as its part of them.  Counts
+    combine before the shuffle, so a host with very many pages is one row per
+    subtree and task.
     """
-    counts = pinned(pages.select(host_of("url").alias("host"), "html").mapInArrow(
-        _subtrees, "host string, subtree long").groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("subtree").isNull() | (F.col("n") >= MIN_PAGES)))
+    parsed = stored(pages.select(host_of("url").alias("host"), "html").mapInArrow(
+        _parsed, "host string, subtrees array<long>, marks array<long>")
+        .withColumn("page", F.monotonically_increasing_id()))
+    marks = parsed.select("page", "host", F.explode("marks").alias("mark"))
+    common = pinned(marks.groupBy("host", "mark").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1"))
+    copies = pinned(join_sized(marks, common, ["host", "mark"], "inner").groupBy("page").agg(
+        F.max("copies").alias("copies")))
+    # One row without a hash counts the page.
+    counts = pinned(join_sized(parsed, copies, ["page"]).select(
+        "host", F.ceil(PAGE / F.coalesce("copies", F.lit(1))).alias("part"),
+        F.explode(F.concat("subtrees", F.array(F.lit(None).cast("long")))).alias("subtree"))
+        .groupBy("host", "subtree").agg(F.sum("part").alias("n"))
+        .where(F.col("subtree").isNull() | (F.col("n") >= MIN_PAGES * PAGE)))
     totals = counts.where("subtree is null").select("host", F.col("n").alias("pages"))
     return (counts.where("subtree is not null").join(totals, "host")
             .where(F.col("n") >= MIN_SHARE * F.col("pages"))

@@ -186,6 +186,20 @@ def test_site_template_is_removed(spark):
     assert got == {i: f"Page {i} says so" for i in range(20)} | {20: ""}
 
 
+def test_templates_in_articles_go_and_copied_pages_stay(spark):
+    own = random.Random(5)
+    say = lambda n: " ".join("".join(own.choices("abcdefgh", k=5)) for _ in range(n))
+    notice, copied = say(12), [say(30) for _ in range(8)]
+    texts = [[say(30) for _ in range(4)] for _ in range(20)]
+    texts += [[*copied[:i % 8], copied[i % 8] + f" edit{i}", *copied[i % 8 + 1:]] for i in range(15)]
+    for tag in ("main", "div"):
+        pages = spark.createDataFrame([(i, f"http://h/{i}", f"<body><{tag}><div>{notice}</div>" + "".join(
+            f"<p>{p}</p>" for p in text) + f"</{tag}></body>") for i, text in enumerate(texts)],
+            "page_id long, url string, html string")
+        got = {r.page_id: r.text for r in site_text.extract_text(pages).collect()}
+        assert got == {i: "\n".join(text) for i, text in enumerate(texts)}
+
+
 def test_archives_round_trip(spark, scratch):
     html = [None, "short", "short", "é" * 800, "é" * 800, "x" * 3_000_000]
     pages = spark.createDataFrame([(i, f"http://h/{i}", h) for i, h in enumerate(html)],

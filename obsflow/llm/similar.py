@@ -6,12 +6,9 @@ subset are linked without further comparison.  Large sets are posted in
 inverted lists under their rarest shingles, as many as a partner cannot miss
 all of.  The size between small and large is the one of least estimated cost.
 
-Each set is first compared with one leader of its lists.  Long lists, as near
-copies of one text make, go on to other leaders while that merges components.
-Then all pairs of a list that lie in different components are compared.  So a
-large group takes few comparisons for each member, yet no link that would join
-two components is left out.  Bitmaps, which bound the
-difference of two sets from below, discard most pairs before sets are compared.
+Sets that share a list are then linked without pairing long lists (see
+:mod:`obsflow.llm.linking`).  Bitmaps, which bound the difference of two sets
+from below, discard most pairs before sets are compared.
 """
 
 from __future__ import annotations
@@ -27,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from obsflow.functions.shipping import ship_by_value
-from obsflow.llm.components import connected_components
+from obsflow.llm.linking import linked, long_lists, named, set_hash, sets_of_texts
 from obsflow.llm.shared import join_sized, stored
 from obsflow.llm.shingles import ShingleHasher, by_length
 
@@ -37,7 +34,7 @@ VERIFY_COST = 8        # one posting in an inverted list against one subset
 SKETCH_BITS = 20
 FREQUENT = 3           # doublings above the mean count from which lists are split
 SPLITS = 64
-SHORT_LIST = 24        # members up to which a list takes one leader only
+SEEN = 1 << 20         # sets that a task remembers to have posted
 
 
 def least_overlap(a: int, b: int) -> int:
@@ -63,19 +60,22 @@ def choose_boundary(sizes: dict[int, int]) -> int:
     return min(range(MOST_SMALL + 1), key=cost)
 
 
-def _set_hash(found: np.ndarray) -> int:
-    return xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63)
+def bitmap(found: np.ndarray) -> np.ndarray:
+    """Parity of the members by place, with at least twice as many bits as members."""
+    width = max(128, 1 << (2 * len(found) - 1).bit_length())
+    return np.packbits(np.bincount((found & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1).view(np.int64)
 
 
 def _profile(batches):
-    """Size and set hash of each document; last, shingle counts by bucket."""
+    """Size, set hash and bitmap of each document; last, shingle counts by bucket."""
     hasher, counts, waiting, held = ShingleHasher(), np.zeros(1 << SKETCH_BITS, np.int64), [], 0
     for batch in by_length(batches):
-        nodes, sizes = [], []
+        nodes, sizes, bits = [], [], []
         for text in batch.column(1):
             found = hasher.shingles(text.as_py())
             sizes.append(len(found))
-            nodes.append(_set_hash(found) if len(found) else None)
+            nodes.append(set_hash(found) if len(found) else None)
+            bits.append(bitmap(found))
             waiting.append((found >> np.uint64(64 - SKETCH_BITS)).astype(np.int32))
             held += len(found)
             if held > 1 << 21:
@@ -83,13 +83,13 @@ def _profile(batches):
                 waiting, held = [], 0
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
-             pa.nulls(len(nodes), pa.binary())], ["doc_id", "node", "n_shingles", "sketch"])
+             long_lists(bits), pa.nulls(len(nodes), pa.binary())], ["doc_id", "node", "n_shingles", "bits", "sketch"])
     if waiting:
         counts += np.bincount(np.concatenate(waiting), minlength=len(counts))
     yield pa.RecordBatch.from_arrays(
-        [pa.array([None], pa.int64()), pa.array([None], pa.int64()), pa.array([None], pa.int64()),
+        [*[pa.nulls(1, pa.int64())] * 3, pa.nulls(1, pa.list_(pa.int64())),
          pa.array([zlib.compress(counts.tobytes(), 1)], pa.binary())],
-        ["doc_id", "node", "n_shingles", "sketch"])
+        ["doc_id", "node", "n_shingles", "bits", "sketch"])
 
 
 def _doublings(profiles: DataFrame) -> np.ndarray:
@@ -101,16 +101,22 @@ def _doublings(profiles: DataFrame) -> np.ndarray:
 
 
 def _poster(doublings, boundary: int):
-    """Post documents (node, text) under subsets or their rarest shingles."""
+    """Post documents (doc_id, text) under subsets or their rarest shingles.
+
+    Copies within a task are posted once, as far as it remembers them.
+    """
     def post(batches):
-        hasher, common = ShingleHasher(), doublings.value
+        hasher, common, seen = ShingleHasher(), doublings.value, set()
         for batch in by_length(batches):
             tokens, nodes, sizes, shares, hot = [], [], [], [], []
-            for node, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            for text in batch.column(1):
                 found = hasher.shingles(text.as_py())
-                n = len(found)
-                if not n or _set_hash(found) != node:
-                    continue  # another text under the same doc_id
+                n, node = len(found), set_hash(found)
+                if not n or node in seen:
+                    continue
+                if len(seen) == SEEN:
+                    seen.clear()
+                seen.add(node)
                 if n <= boundary:
                     for share in subset_sizes(n, boundary):
                         keys = [xxhash.xxh3_64_intdigest(found[list(c)].tobytes(), seed=share) - (1 << 63)
@@ -134,33 +140,6 @@ def _poster(doublings, boundary: int):
     return post
 
 
-def _sets(batches):
-    """Sets of documents (node, text) with parity bitmaps.
-
-    A bitmap has at least twice as many bits as its set has members; ``half`` is
-    the bitmap folded once, for partners with one of half the size.
-    """
-    hasher = ShingleHasher()
-    for batch in by_length(batches):
-        found = [hasher.shingles(text.as_py()) for text in batch.column(1)]
-        bits, halves = [], []
-        for shingles in found:
-            width = max(128, 1 << (2 * len(shingles) - 1).bit_length())
-            low = (shingles & np.uint64(width - 1)).astype(np.int64)
-            odd = np.packbits(np.bincount(low, minlength=width) & 1).view(np.int64)
-            bits.append(odd)
-            halves.append(odd[:len(odd) // 2] ^ odd[len(odd) // 2:])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([_set_hash(f) if len(f) else None for f in found], pa.int64()),
-             pa.array([len(f) for f in found], pa.int64()), _lists(found), _lists(bits), _lists(halves)],
-            ["node", "size", "found", "bits", "half"])
-
-
-def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
-    offsets = np.concatenate(([0], np.cumsum([len(a) for a in arrays]))).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(arrays).view(np.int64)))
-
-
 def _subset_links(lists: DataFrame) -> DataFrame:
     """Links of sets that list the same subset, each to the smallest such set.
 
@@ -174,89 +153,24 @@ def _subset_links(lists: DataFrame) -> DataFrame:
             .select(F.col("node").alias("a"), F.col("first.node").alias("b")).distinct())
 
 
-def _possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Drop pairs ``a, b`` that sizes or bitmaps prove to be too different."""
-    side = lambda c: sets.select(F.col("node").alias(c), F.struct("size", "bits", "half").alias(f"_{c}"))
-    a, b = F.col("_a"), F.col("_b")
-    wide, other = F.size(a["bits"]), F.size(b["bits"])
-    differing = F.aggregate(F.zip_with(
-        F.when(wide > other, a["half"]).otherwise(a["bits"]),
-        F.when(other > wide, b["half"]).otherwise(b["bits"]),
-        lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
-    sizes = a["size"] + b["size"]
-    close = 100 * F.least(a["size"], b["size"]) >= PERCENT * F.greatest(a["size"], b["size"])
-    return (pairs.join(side("a"), "a").join(side("b"), "b").where(close)
-            .where((100 + PERCENT) * differing <= (100 - PERCENT) * sizes).select("a", "b"))
-
-
-def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the pairs ``a, b`` whose sets are similar enough.
-
-    Only sets that a pair names are moved.
-    """
-    pairs, sets = stored(pairs.distinct()), sets.select("node", "found")
-    first = join_sized(sets.toDF("a", "_a"), pairs, ["a"], "inner")
-    second = join_sized(sets.toDF("b", "_b"), stored(pairs.select("b").distinct()), ["b"], "inner")
-    both = F.size(F.array_intersect("_a", "_b"))
-    return first.join(second, "b").where(
-        100 * both >= PERCENT * (F.size("_a") + F.size("_b") - both)).select("a", "b")
-
-
-def _relabel(roots: DataFrame, links: DataFrame) -> DataFrame:
-    """Merge the components ``node, root`` that the links ``a, b`` join."""
-    ends = (join_sized(join_sized(links, roots.toDF("a", "_a"), ["a"]), roots.toDF("b", "_b"), ["b"])
-            .select(F.coalesce("_a", "a").alias("a"), F.coalesce("_b", "b").alias("b")))
-    merged = connected_components(ends).toDF("root", "_root")
-    return stored(join_sized(roots, merged, ["root"]).select("node", F.coalesce("_root", "root").alias("root")))
-
-
-def _leaders(lists: DataFrame, turn: int) -> DataFrame:
-    """Pairs of each node with the leader it shares most long lists with.
-
-    A list's leader is its least member by a hash that changes each turn.
-    """
-    order = F.xxhash64(F.lit(turn), "node")
-    leader = lists.groupBy("token").agg(F.min_by(F.struct("node", "root"), order).alias("leader"))
-    votes = (lists.join(leader, "token").where(F.col("root") != F.col("leader.root"))
-             .groupBy("node", F.col("leader.node").alias("leader")).agg(F.count(F.lit(1)).alias("n")))
-    return votes.groupBy("node").agg(F.max(F.struct("n", "leader"))["leader"].alias("b")).toDF("a", "b")
-
-
-def _members(lists: DataFrame) -> DataFrame:
-    """All pairs of a list's members that differ in ``root`` and fit in size."""
-    other = lists.select("token", F.col("node").alias("b"), F.col("root").alias("_root"),
-                         F.col("size").alias("_size"))
-    return (lists.withColumnRenamed("node", "a").join(other, "token")
-            .where((F.col("a") < F.col("b")) & (F.col("root") != F.col("_root"))
-                   & (100 * F.least("size", "_size") >= PERCENT * F.greatest("size", "_size")))
-            .select("a", "b").distinct())
-
-
-def _list_links(lists: DataFrame, sets: DataFrame, roots: DataFrame, links: DataFrame) -> DataFrame:
-    """Merge components until no inverted list holds a link between two."""
-    # One partner for each node merges most components, so that few pairs of
-    # a list are left to compare.
-    first = _leaders(lists.withColumn("root", F.col("node")), 0)
-    roots = _relabel(roots, links.union(_compare(_possible(first, sets), sets)))
-
-    lists = lists.join(lists.groupBy("token").agg(F.count(F.lit(1)).alias("width")), "token")
-    short = lists.where(F.col("width") <= SHORT_LIST).drop("width")
-    long_lists = stored(lists.where(F.col("width") > SHORT_LIST).drop("width"))
-    before = math.inf
-    for turn in itertools.count(1):
-        open_lists = long_lists.join(roots, "node")
-        crossing = (open_lists.groupBy("token", "root").agg(F.count(F.lit(1)).cast("double").alias("n"))
-                    .groupBy("token").agg(((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2)
-                                          .alias("pairs")).where("pairs > 0"))
-        crossing = stored(crossing)
-        left = crossing.agg(F.sum("pairs")).first()[0] or 0
-        open_lists = open_lists.join(crossing.select("token"), "token")
-        if not left or left > before / 2:
-            break
-        before = left
-        roots = _relabel(roots, _compare(_possible(_leaders(open_lists, turn), sets), sets))
-    rest = _members(join_sized(short, roots, ["node"], "inner")).union(_members(open_lists))
-    return _relabel(roots, _compare(_possible(rest, sets), sets))
+def _possible(nodes: DataFrame):
+    """Drops pairs ``a, b`` that sizes or bitmaps prove to be too different."""
+    def possible(pairs: DataFrame) -> DataFrame:
+        side = lambda c: nodes.select(F.col("node").alias(c), F.struct("n_shingles", "bits").alias(f"_{c}"))
+        a, b = F.col("_a"), F.col("_b")
+        wide, other = F.size(a["bits"]), F.size(b["bits"])
+        # A bitmap of twice the width is folded once.
+        folded = lambda bits, n: F.zip_with(F.slice(bits, F.lit(1), n), F.slice(bits, n + 1, n),
+                                            lambda x, y: x.bitwiseXOR(y))
+        differing = F.aggregate(F.zip_with(
+            F.when(wide > other, folded(a["bits"], other)).otherwise(a["bits"]),
+            F.when(other > wide, folded(b["bits"], wide)).otherwise(b["bits"]),
+            lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+        sizes = a["n_shingles"], b["n_shingles"]
+        close = 100 * F.least(*sizes) >= PERCENT * F.greatest(*sizes)
+        return (pairs.join(side("a"), "a").join(side("b"), "b").where(close)
+                .where((100 + PERCENT) * differing <= (100 - PERCENT) * (sizes[0] + sizes[1])).select("a", "b"))
+    return possible
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -267,36 +181,26 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     a null ``doc_id`` never names a component unless all of it is null.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    profiles = stored(texts.mapInArrow(_profile, "doc_id long, node long, n_shingles long, sketch binary"))
+    profiles = stored(texts.mapInArrow(_profile, "doc_id long, node long, n_shingles long, bits array<long>, sketch binary"))
     doublings = texts.sparkSession.sparkContext.broadcast(_doublings(profiles))
     profiles = profiles.where("sketch is null").drop("sketch")
     small = {r[0]: r[1] for r in profiles.where(F.col("n_shingles").between(1, 2 * MOST_SMALL))
              .groupBy("n_shingles").count().collect()}
     boundary = choose_boundary(small)
 
-    nodes = stored(profiles.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least")))
+    nodes = stored(profiles.where("node is not null").groupBy("node").agg(
+        F.min("doc_id").alias("least"), F.first("n_shingles").alias("n_shingles"), F.first("bits").alias("bits")))
 
     split = F.when(F.col("hot"), F.pmod("node", F.lit(SPLITS))).otherwise(F.lit(0))
-    posted = _texts_of(texts, nodes).mapInArrow(
+    posted = texts.mapInArrow(
         _poster(doublings, boundary), "token long, node long, size int, share short, hot boolean")
     lists = stored(posted.withColumn("split", split)
                    .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("token", "split")))
                    .where("n > 1 or hot").select("token", "node", "size", "share"))
-    inverted = lists.where("share = 0").select("token", "node", "size")
-    sets = stored(_texts_of(texts, nodes.join(inverted.select("node").distinct(), "node"))
-                  .mapInArrow(_sets, "node long, size long, found array<long>, bits array<long>, half array<long>")
-                  .where("node is not null"))
-    roots = nodes.select("node", F.col("node").alias("root"))
-    roots = _list_links(inverted, sets, roots, _subset_links(lists.where("share > 0")))
-    names = roots.join(nodes, "node").groupBy("root").agg(F.min("least").alias("component_id"))
-    return profiles.join(roots.join(names, "root"), "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-
-
-def _texts_of(texts: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``node, text`` of the document that ``least`` names, for each node."""
-    wanted = stored(nodes.where("least is not null").select(F.col("least").alias("doc_id"), "node"))
-    return join_sized(texts, wanted, ["doc_id"], "inner").select("node", "text")
+    least, roots = nodes.select("node", "least"), nodes.select("node", F.col("node").alias("root"))
+    roots = linked(lists.where("share = 0").select("token", "node").distinct(), roots,
+                   _subset_links(lists.where("share > 0")), _possible(nodes), sets_of_texts(texts, least), PERCENT)
+    return named(profiles.drop("bits"), least, roots)
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:

@@ -29,18 +29,19 @@ TAMPERED = 5  # one document in so many is checked in an altered form
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 # Each step replaces a run's hashes by those of the node above and appends the
-# hashes that stand beside the path.
+# hashes that stand beside the path, both as bytes.
 CLIMB_SQL = """
 WITH RECURSIVE climb (run, parent, place, folded, beside) AS (
-    SELECT id, parent, place, folded, '' FROM {runs}
+    SELECT id, parent, place, folded, X'' FROM {runs}
     UNION ALL
     SELECT c.run, n.parent, n.place,
-           transform(c.folded, h -> sha2(concat(substr(n.children, 1, 64 * c.place), h,
-                                                substr(n.children, 64 * c.place + 65)), 256)),
-           concat(c.beside, substr(n.children, 1, 64 * c.place), substr(n.children, 64 * c.place + 65))
+           transform(c.folded, h -> unhex(sha2(concat(substr(n.children, 1, 64 * c.place), lower(hex(h)),
+                                                      substr(n.children, 64 * c.place + 65)), 256))),
+           concat(c.beside, unhex(concat(substr(n.children, 1, 64 * c.place),
+                                         substr(n.children, 64 * c.place + 65))))
     FROM climb c JOIN {nodes} n ON n.id = c.parent
 )
-SELECT run, folded, beside FROM climb WHERE parent IS NULL LIMIT ALL
+SELECT run, folded AS reached, beside FROM climb WHERE parent IS NULL LIMIT ALL
 """
 
 
@@ -148,15 +149,20 @@ def prove(manifest: Manifest, found: str) -> DataFrame:
         F.substring("children", DIGEST * (place + 1) + 1, F.lit(DIGEST * FAN)))
     lone = (F.size("leaves") == 1) & (F.col("hash") == F.col("children"))
     runs = manifest.runs.withColumn("folded", F.transform(
-        "leaves", lambda leaf, place: F.when(lone, leaf[found]).otherwise(F.sha2(with_place(leaf, place), 256))))
+        "leaves", lambda leaf, place: F.unhex(
+            F.when(lone, leaf[found]).otherwise(F.sha2(with_place(leaf, place), 256)))))
+    # Unchanged leaves of a run all lead to the same hash, which climbs once.
     climbed = stored(manifest.runs.sparkSession.sql(
-        CLIMB_SQL, runs=runs.select("id", "parent", "place", "folded"), nodes=manifest.nodes))
-    proofs = join_sized(manifest.runs.join(climbed.withColumnRenamed("run", "id"), "id"), manifest.subroots, ["tree"])
-    each = proofs.select("children", "subroot", "folded", "beside", F.posexplode("leaves").alias("at", "leaf"))
+        CLIMB_SQL, runs=runs.select("id", "parent", "place", F.array_distinct("folded").alias("folded")),
+        nodes=manifest.nodes))
+    proofs = join_sized(runs.join(climbed.withColumnRenamed("run", "id"), "id"), manifest.subroots, ["tree"])
+    each = proofs.select("children", "subroot", "folded", "reached", F.lower(F.hex("beside")).alias("beside"),
+                         F.posexplode("leaves").alias("at", "leaf"))
+    start = F.array_position(F.array_distinct("folded"), F.get("folded", F.col("at")))
     return each.select(
         "leaf.*", "subroot", F.lit(manifest.root).alias("root"),
         F.sha2(F.concat(beside(F.col("at")), "beside"), 256).alias("proof_sha256"),
-        F.get("folded", F.col("at")).alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+        F.lower(F.hex(F.get("reached", (start - 1).cast("int")))).alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
 
 
 def hashed_leaves(docs: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ as near copies of one text make, has a leader: the set that is in most long
 lists, so that the lists of one group agree on it.  Each member is compared
 with its leader, which merges most of the group in one step.
 
-What a leader does not settle is compared in blocks.  Two blocks of sets make
+All else is compared in blocks.  First the caller's sketches of two blocks tell
+which sets have any possible partner; others, like texts that share a passage
+only, go no further.  For what a leader then leaves open, two blocks of sets make
 one matrix product that counts all their shared members at once, and a task
 passes on no more links than it has sets.  So no link is lost, yet the pairs of
 a group are never written out as rows.
@@ -38,10 +40,11 @@ def similar(a, b, both, percent: int):
     return 100 * both >= percent * (a + b - both)
 
 
-def short_pairs(lists: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of lists ``token, node``, which are short."""
-    return (lists.withColumnRenamed("node", "a").join(lists.withColumnRenamed("node", "b"), "token")
-            .where("a < b").select("a", "b").distinct())
+def short_pairs(lists: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a < b`` of short lists ``token, node, size`` that fit in size."""
+    a, b = lists.toDF("token", "a", "_a"), lists.toDF("token", "b", "_b")
+    return (a.join(b, "token").where(F.col("a") < F.col("b"))
+            .where(100 * F.least("_a", "_b") >= percent * F.greatest("_a", "_b")).select("a", "b").distinct())
 
 
 def leaders(lists: DataFrame) -> DataFrame:
@@ -92,6 +95,29 @@ def _shared_members(first: list[np.ndarray], second: list[np.ndarray]) -> np.nda
     return total
 
 
+def _sides(table: pa.Table):
+    """Row numbers of the two blocks of a table, and the arrays in ``found``."""
+    side, found = table.column("side").to_numpy(), table.column("found").combine_chunks()
+    arrays = np.split(found.flatten().to_numpy(), found.offsets.to_numpy()[1:-1] - found.offsets[0].as_py())
+    one, other = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
+    return one, other if len(other) else one, arrays
+
+
+def _hopeful(close):
+    """Members of two blocks that have a possible partner in the other."""
+    def members(table: pa.Table) -> pa.Table:
+        one, other, sketches = _sides(table)
+        sizes = table.column("size").to_numpy()
+        keep = np.zeros(len(sizes), bool)
+        if len(one):
+            near = close(sizes[one], [sketches[i] for i in one], sizes[other], [sketches[i] for i in other])
+            near &= one[:, None] != other
+            keep[one[near.any(axis=1)]] = True
+            keep[other[near.any(axis=0)]] = True
+        return table.select(["node", "leader"]).filter(pa.array(keep))
+    return members
+
+
 def _block_links(percent: int):
     """Links between the components of two blocks, as a forest.
 
@@ -99,11 +125,8 @@ def _block_links(percent: int):
     not passed on.
     """
     def links(table: pa.Table) -> pa.Table:
-        nodes, roots, side = (table.column(c).to_numpy() for c in ("node", "root", "side"))
-        found = table.column("found").combine_chunks()
-        sets = np.split(found.flatten().to_numpy(), found.offsets.to_numpy()[1:-1] - found.offsets[0].as_py())
-        one, other = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
-        other = other if len(other) else one  # a block and itself
+        one, other, sets = _sides(table)
+        nodes, roots = table.column("node").to_numpy(), table.column("root").to_numpy()
         out, joined = [], {}
 
         def root_of(x):
@@ -126,32 +149,38 @@ def _block_links(percent: int):
     return links
 
 
-def compare_blocks(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``a, b`` that join all similar sets of each group ``leader, node, root``."""
-    sized = stored(groups.join(sets, "node"))
-    counts = sized.groupBy("leader").agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("found")).alias("members"))
-    blocks = F.greatest(F.ceil(F.col("n") / BLOCK_SETS), F.ceil(F.col("members") / BLOCK_MEMBERS)).cast("int")
+def in_blocks(members: DataFrame, function, schema: str) -> DataFrame:
+    """``function`` of each two blocks of a group's ``members``, and of each block alone.
+
+    ``members`` have ``leader``, ``node`` and an array ``found``; a column
+    ``side`` tells the two blocks apart.
+    """
+    members = stored(members)
+    counts = members.groupBy("leader").agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("found")).alias("held"))
+    blocks = F.greatest(F.ceil(F.col("n") / BLOCK_SETS), F.ceil(F.col("held") / BLOCK_MEMBERS)).cast("int")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    placed = sized.join(counts.select("leader", blocks.alias("blocks")), "leader").withColumn("own", own)
+    placed = members.join(counts.select("leader", blocks.alias("blocks")), "leader").withColumn("own", own)
     # Each block meets itself and every other one; the lower number comes first.
     met = placed.withColumn("met", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return (met.select("leader", F.least("own", "met").alias("i"), F.greatest("own", "met").alias("j"),
-                       F.when(F.col("own") > F.col("met"), 1).otherwise(0).alias("side"), "node", "root", "found")
-            .groupBy("leader", "i", "j").applyInArrow(_block_links(percent), "a long, b long"))
+    return (met.select(*members.columns, F.least("own", "met").alias("i"), F.greatest("own", "met").alias("j"),
+                       F.when(F.col("own") > F.col("met"), 1).otherwise(0).alias("side"))
+            .groupBy("leader", "i", "j").applyInArrow(function, schema))
 
 
 def linked(lists: DataFrame, roots: DataFrame, links: DataFrame, possible: Callable[[DataFrame], DataFrame],
-           sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+           sketches: DataFrame, close: Callable, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Merge components ``node, root`` until no list holds similar sets of two.
 
-    ``lists`` are ``token, node`` without repeats.  ``possible`` drops pairs
-    ``a, b`` that cannot be similar.  ``sets_of`` returns ``node, found`` (the
+    ``lists`` are ``token, node, size`` without repeats.  ``possible`` drops pairs
+    ``a, b`` that cannot be similar, and ``close`` tells the same for all pairs of
+    two lists of sizes and of ``sketches`` (``node, size, found``).  ``sets_of`` returns ``node, found`` (the
     distinct members) for given nodes.  ``links`` are known beforehand.
     """
     widths = lists.groupBy("token").agg(F.count(F.lit(1)).alias("width")).where("width > 1")
-    lists = stored(lists.join(widths, "token"))
-    pairs = stored(possible(short_pairs(lists.where(F.col("width") <= SHORT_LIST).drop("width"))))
-    groups = stored(leaders(lists.where(F.col("width") > SHORT_LIST).drop("width")))
+    lists = stored(lists.select("token", "node", "size").join(widths, "token"))
+    pairs = stored(possible(short_pairs(lists.where(F.col("width") <= SHORT_LIST).drop("width"), percent)))
+    groups = stored(leaders(lists.where(F.col("width") > SHORT_LIST).select("token", "node")))
+    groups = stored(in_blocks(groups.join(sketches, "node"), _hopeful(close), "node long, leader long").distinct())
     led = stored(possible(groups.where("node <> leader").toDF("a", "b")))
     wanted = pairs.select("a").union(pairs.select("b")).union(groups.select("node")).toDF("node").distinct()
     sets = stored(sets_of(stored(wanted)))
@@ -161,7 +190,7 @@ def linked(lists: DataFrame, roots: DataFrame, links: DataFrame, possible: Calla
     open_groups = stored(groups.groupBy("leader").agg(F.min("root").alias("least"), F.max("root").alias("most"))
                          .where("least <> most").select("leader"))
     rest = join_sized(groups, open_groups, ["leader"], "inner").select("leader", "node", "root")
-    return relabel(roots, stored(compare_blocks(rest, sets, percent)))
+    return relabel(roots, stored(in_blocks(rest.join(sets, "node"), _block_links(percent), "a long, b long")))
 
 
 def sets_of_texts(texts: DataFrame, nodes: DataFrame) -> Callable[[DataFrame], DataFrame]:

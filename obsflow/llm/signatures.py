@@ -60,19 +60,19 @@ def _sign(batches):
 
 
 def _posted(nodes: DataFrame) -> DataFrame:
-    """``token, node``: each node under the rarest of its coordinates that others share.
+    """``token, node, size``: each node under the rarest of its coordinates that others share.
 
     Values that no other node has come first in that order and need no posting.
     """
     pair = F.posexplode(F.slice("signature", 1, POSTED))
-    tokens = (nodes.select("node", pair.alias("coordinate", "value"))
-              .select("node", F.xxhash64("coordinate", "value").alias("token")))
+    tokens = (nodes.select("node", "n_shingles", pair.alias("coordinate", "value"))
+              .select("node", "n_shingles", F.xxhash64("coordinate", "value").alias("token")))
     shared = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    own = (tokens.join(shared, "token").groupBy("node")
+    own = (tokens.join(shared, "token").groupBy("node", F.col("n_shingles").alias("size"))
            .agg(F.array_sort(F.collect_list(F.struct("n", "token"))).alias("own")))
     most = POSTED - least_matches(POSTED) + 1
     left = F.greatest(most - (POSTED - F.size("own")), F.lit(0))
-    return own.select(F.explode(F.slice("own.token", F.lit(1), left)).alias("token"), "node")
+    return own.select(F.explode(F.slice("own.token", F.lit(1), left)).alias("token"), "node", "size")
 
 
 def _agreeing(nodes: DataFrame):
@@ -88,6 +88,16 @@ def _agreeing(nodes: DataFrame):
     return possible
 
 
+def _close(sizes, signatures, other_sizes, other_signatures) -> np.ndarray:
+    """As ``_agreeing``, for all pairs of two blocks."""
+    first, second = np.stack(signatures).T, np.stack(other_signatures).T
+    matches = np.zeros((len(sizes), len(other_sizes)), np.int16)
+    for one, other in zip(first, second, strict=True):
+        matches += one[:, None] == other
+    fits = 100 * np.minimum.outer(sizes, other_sizes) >= PERCENT * np.maximum.outer(sizes, other_sizes)
+    return fits & (matches >= least_matches(COORDINATES))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for each row of ``docs``.
 
@@ -102,7 +112,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     alone = nodes.select("node", F.col("node").alias("root"))
     none = nodes.select(F.col("node").alias("a"), F.col("node").alias("b")).where("false")
     least = nodes.select("node", "least")
-    roots = linked(_posted(nodes), alone, none, _agreeing(nodes), sets_of_texts(texts, least), PERCENT)
+    sketches = nodes.select("node", F.col("n_shingles").alias("size"), F.col("signature").alias("found"))
+    roots = linked(_posted(nodes), alone, none, _agreeing(nodes), sketches, _close, sets_of_texts(texts, least), PERCENT)
     return named(profiles, least, roots).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 

@@ -173,6 +173,26 @@ def _possible(nodes: DataFrame):
     return possible
 
 
+def _close(sizes, bitmaps, other_sizes, other_bitmaps) -> np.ndarray:
+    """As ``_possible``, for all pairs of two blocks."""
+    near = 100 * np.minimum.outer(sizes, other_sizes) >= PERCENT * np.maximum.outer(sizes, other_sizes)
+    wide, other = (np.array([len(b) for b in x]) for x in (bitmaps, other_bitmaps))
+    for a, b in itertools.product(np.unique(wide), np.unique(other)):
+        rows, columns, width = np.flatnonzero(wide == a), np.flatnonzero(other == b), min(a, b)
+        if max(a, b) > 2 * width:
+            continue  # too different in size
+        # As unsigned words: a signed one would count the bits of its absolute value.
+        first, second = (np.stack([x[i] for i in at]).view(np.uint64).reshape(len(at), -1, width)
+                         for x, at in ((bitmaps, rows), (other_bitmaps, columns)))
+        first, second = np.bitwise_xor.reduce(first, axis=1), np.bitwise_xor.reduce(second, axis=1)
+        differing = np.zeros((len(rows), len(columns)), np.int64)
+        for word in range(width):
+            differing += np.bitwise_count(first[:, word, None] ^ second[:, word])
+        allowed = (100 - PERCENT) * np.add.outer(sizes[rows], other_sizes[columns])
+        near[np.ix_(rows, columns)] &= (100 + PERCENT) * differing <= allowed
+    return near
+
+
 def similar_groups(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for each row of ``docs``.
 
@@ -194,12 +214,16 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     split = F.when(F.col("hot"), F.pmod("node", F.lit(SPLITS))).otherwise(F.lit(0))
     posted = texts.mapInArrow(
         _poster(doublings, boundary), "token long, node long, size int, share short, hot boolean")
-    lists = stored(posted.withColumn("split", split)
+    # Repeats go, and shingles of one set are dropped, where the shuffle has put them.
+    lists = stored(posted.withColumn("split", split).repartition("token", "split")
+                   .dropDuplicates(["token", "split", "node", "share"])
                    .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("token", "split")))
                    .where("n > 1 or hot").select("token", "node", "size", "share"))
     least, roots = nodes.select("node", "least"), nodes.select("node", F.col("node").alias("root"))
-    roots = linked(lists.where("share = 0").select("token", "node").distinct(), roots,
-                   _subset_links(lists.where("share > 0")), _possible(nodes), sets_of_texts(texts, least), PERCENT)
+    roots = linked(lists.where("share = 0").select("token", "node", "size"), roots,
+                   _subset_links(lists.where("share > 0")), _possible(nodes),
+                   nodes.select("node", F.col("n_shingles").alias("size"), F.col("bits").alias("found")), _close,
+                   sets_of_texts(texts, least), PERCENT)
     return named(profiles.drop("bits"), least, roots)
 
 

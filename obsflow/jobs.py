@@ -11,16 +11,19 @@ what they wrote, read back.  The stored tables are never modified.
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.functions.numbers import ewkb_point
-from obsflow.operators import checks, integrity, keys, merge, sequence, series
+from obsflow.operators import checks, history, integrity, keys, merge, sequence, series
 from obsflow.plans import load as L
+from obsflow.plans.inbox import drain
 from obsflow.schemas import OBS_COLUMNS, OBS_KEY, SERIES, SITE_COLUMNS
 from obsflow.sources import archives as A
 from obsflow.sources import deliveries as D
+from obsflow.sources import postgres
 from obsflow.sources.tables import read_store, read_table, scan_tables as _scan_tables
 
 
@@ -313,6 +316,48 @@ def load_directory(spark: SparkSession, pattern: str, location: str, mode: str =
                         [location]).observation
 
 
+def load_report(spark: SparkSession, location: str, out_dir: str | None = None) -> DataFrame:
+    """Per file and mode of a load of all deliveries: status, verdict and write-time fault.
+
+    Both loads start from the stored tables and write theirs beside the report.
+    """
+    store = read_store(spark, location)
+    files = read_table(spark, location, "delivery_files").unionByName(read_table(spark, location, "landing_files"))
+    d = L.Delivery(files, store)
+    reports = [L.write_load(L.load(d, store, mode), output_dir(spark, f"report-{mode}", out_dir), [location]).report
+               for mode in L.MODES]
+    return reports[0].unionByName(reports[1]).select("batch", "file", "mode", "status", "code", "row", "detail", "fault")
+
+
+def _landed(spark: SparkSession, location: str) -> tuple[DataFrame, L.LoadResult]:
+    """The stored observations, one row per key, and an upsert load of the landed files."""
+    stored = L.materialize(history.greatest_stored(_obs(spark, location)))
+    store = replace(read_store(spark, location), observation=stored)
+    d = L.Delivery(read_table(spark, location, "landing_files"), store)
+    return stored, L.load(d, store, "upsert", stored_unique=True)
+
+
+def observation_revisions(spark: SparkSession, location: str) -> DataFrame:
+    """Every value that each observation has had, with the file that set it."""
+    stored, loaded = _landed(spark, location)
+    return history.revisions(stored, loaded.rows)
+
+
+def withdraw_delivery(spark: SparkSession, location: str, batch: str | None = None,
+                      out_dir: str | None = None) -> DataFrame:
+    """What undoing one delivery changes; the corrected observation table is written.
+
+    ``batch`` is by default the first in name order that had a row applied.
+    """
+    stored, loaded = _landed(spark, location)
+    if batch is None:
+        batch = loaded.rows.agg(F.min("order.batch")).first()[0]
+    changes = L.materialize(history.withdrawal(stored, loaded.rows, batch or ""))
+    _write_table(history.apply_changes(loaded.observation, changes),
+                 output_dir(spark, "withdrawn", out_dir) + "/observation.parquet")
+    return changes
+
+
 def load_counts(spark: SparkSession, location: str, out_dir: str | None = None) -> DataFrame:
     """Files found and applied, and table sizes before and after an upsert load."""
     result = _load(spark, location, "upsert", out_dir)
@@ -564,6 +609,11 @@ def anomaly_model_scores(spark: SparkSession, location: str) -> DataFrame:
                                        read_table(spark, location, "obs_type"))
 
 
+def common_mode_filter(spark: SparkSession, location: str) -> DataFrame:
+    """Daily displacements without the movement that all series of a type share."""
+    return series.common_mode_filter(_obs(spark, location))
+
+
 def series_error_weighted_mean(spark: SparkSession, location: str) -> DataFrame:
     """Per series and UTC day: error-weighted mean and combined error."""
     return series.series_error_weighted_mean(_obs(spark, location))
@@ -638,9 +688,22 @@ def _archive_outcome(spark: SparkSession, location: str) -> DataFrame:
                     file.alias("file"))
 
 
-def retire_archives(spark: SparkSession, location: str) -> DataFrame:
-    """Per archive: whether it loaded completely and leaves the spool."""
-    return _archive_outcome(spark, location).select("archive_key", "retired")
+def retire_archives(spark: SparkSession, location: str, out_dir: str | None = None) -> DataFrame:
+    """Load the spool; per archive, whether it loaded completely and has left the spool.
+
+    Archives load in the order of their times.  The tables are written first,
+    then the spool without the archives that they hold completely.
+    """
+    d, _ = _spool_delivery(spark, location)
+    archives = _archives(spark, location)
+    plan = archives.select(F.col("archive_key").alias("batch"), F.unix_micros("modified").alias("seq"),
+                           A.route_load_mode(F.col("archive_key")).alias("mode"))
+    out = output_dir(spark, "retired", out_dir)
+    L.write_load(L.load(d, d.store, plan), out, [location])
+    outcome = L.materialize(_archive_outcome(spark, location).select("archive_key", "retired"))
+    left = outcome.filter(~F.col("retired")).select("archive_key")
+    archives.join(left, "archive_key", "left_semi").write.mode("errorifexists").parquet(f"{out}/spool_archives.parquet")
+    return outcome
 
 
 def archive_quarantine(spark: SparkSession, location: str,
@@ -739,6 +802,32 @@ def queue_driven_load(spark: SparkSession, location: str, out_dir: str | None =
     return L.write_load(result, output_dir(spark, "queue-load", out_dir), [location]).observation
 
 
+def drain_inbox(spark: SparkSession, location: str, out_dir: str | None = None) -> DataFrame:
+    """Load every archive that the inbox queue announces; one row per message.
+
+    A run that gets the folder of an earlier one as ``out_dir`` goes on from it.
+    """
+    return drain(read_table(spark, location, "inbox_messages"), read_table(spark, location, "inbox_archives"),
+                 read_store(spark, location), out_dir or output_dir(spark, "inbox"))
+
+
+def export_keyed_store(spark: SparkSession, location: str, out_dir: str | None = None) -> DataFrame:
+    """Write the store as files for an integer-keyed PostgreSQL schema.
+
+    Returns the observations written.  Rows that would break a key or a
+    reference are set aside in ``quarantine.parquet`` with the reason.
+    """
+    store = read_store(spark, location)
+    rows = L.materialize(keys.keyed_observations(store.observation, store.site, store))
+    good = rows.filter(F.col("reason").isNull()).select(
+        "site_pk", "type_pk", "method_pk", "sample_pk", "time", "value", "error")
+    out = output_dir(spark, "keyed", out_dir)
+    (rows.filter(F.col("reason").isNotNull()).select(*OBS_COLUMNS, "reason")
+     .write.mode("errorifexists").parquet(f"{out}/quarantine.parquet"))
+    postgres.write_store(store, good, out)
+    return good
+
+
 def export_to_database(spark: SparkSession, location: str, url: str | None = None,
                        max_connections: int = 2) -> DataFrame:
     """Deliver the site and observation tables to a relational database.

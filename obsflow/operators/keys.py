@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsflow.operators.sequence import checkpointed
+from obsflow.schemas import OBS_COLUMNS
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -105,6 +106,28 @@ def resolve_keys_lenient(rows: DataFrame, site: DataFrame, store) -> DataFrame:
                     "time", "value", "error")
 
 
+def keyed_observations(observation: DataFrame, site: DataFrame, store) -> DataFrame:
+    """Distinct stored rows with their integer keys and, if they break one, a ``reason``.
+
+    An ID without a key names the first lookup that misses (``unknown_site``,
+    ``unknown_type``, ``unknown_method``, ``unknown_sample``).  Rows that share
+    all keys and the time but differ otherwise are all a ``repeated_key``.
+    """
+    one = lambda table, name: table.groupBy(f"{name}_id").agg(F.min(f"{name}_pk").alias(f"{name}_pk"))
+    samples = distinct_lookups(store.obs_system, store.obs_sample).select("system_id", "sample_id", "sample_pk")
+    rows = (observation.select(*OBS_COLUMNS).distinct().join(one(site, "site"), "site_id", "left")
+            .join(F.broadcast(one(store.obs_type, "type")), "type_id", "left")
+            .join(F.broadcast(one(store.obs_method, "method")), "method_id", "left")
+            .join(F.broadcast(samples), ["system_id", "sample_id"], "left"))
+    keys = [f"{name}_pk" for name in ("site", "type", "method", "sample")]
+    unknown = F.coalesce(*[F.when(F.col(k).isNull(), f"unknown_{k[:-3]}") for k in keys])
+    repeated = F.count(F.lit(1)).over(Window.partitionBy(*keys, "time"))
+    known = rows.withColumn("reason", unknown)
+    fits = known.where(F.col("reason").isNull()).withColumn(
+        "reason", F.when(repeated > 1, "repeated_key"))
+    return fits.unionByName(known.where(F.col("reason").isNotNull()))
+
+
 # DuckDB SQL stating what distinct_lookups returns.
 DISTINCT_LOOKUPS_SQL = """
 SELECT y.system_id, s.sample_id, min(s.sample_pk) AS sample_pk, count(*) AS candidates

@@ -552,3 +552,40 @@ SELECT {_SER}, day,
        END AS value
 FROM hi
 """
+
+
+def common_mode_filter(observation: DataFrame) -> DataFrame:
+    """Daily displacements without the movement that all series of a type share.
+
+    Each series' daily means are taken relative to their own median, then the
+    median over all series of the type on that day is removed.  Medians hold
+    against single bad series, and a constant offset of a series has no effect.
+    A median is computed from counts of equal values, which combine before the
+    shuffle: one series has a value per day, one day a value per series.
+    """
+    rows = distinct_rows(observation.where(F.col("type_id").isin(DISPLACEMENT_TYPES)))
+    daily = (rows.where(F.abs("value") < F.lit(float("inf"))).groupBy(*SERIES, utc_day(F.col("time")).alias("day"))
+             .agg(F.avg("value").alias("mean")))
+    middle = daily.groupBy(*SERIES).agg(F.median("mean").alias("middle"))
+    moved = daily.join(middle, SERIES).select(*SERIES, "day", (F.col("mean") - F.col("middle")).alias("deviation"))
+    common = moved.groupBy("type_id", "day").agg(
+        F.count(F.lit(1)).alias("n_series"), F.median("deviation").alias("common"))
+    return moved.join(common, ["type_id", "day"]).select(
+        *SERIES, "day", "n_series", "deviation", "common", (F.col("deviation") - F.col("common")).alias("filtered"))
+
+
+COMMON_MODE_FILTER_SQL = """
+WITH daily AS (
+  SELECT site_id, type_id, method_id, system_id, sample_id, CAST(time AT TIME ZONE 'UTC' AS DATE) AS day,
+         avg(value) AS mean
+  FROM (SELECT DISTINCT * FROM observation)
+  WHERE type_id IN ('e', 'n', 'u') AND isfinite(value) GROUP BY ALL),
+moved AS (
+  SELECT * EXCLUDE (mean), mean - median(mean) OVER (
+    PARTITION BY site_id, type_id, method_id, system_id, sample_id) AS deviation FROM daily),
+shared AS (
+  SELECT type_id, day, count(*) AS n_series, median(deviation) AS common FROM moved GROUP BY type_id, day)
+SELECT site_id, type_id, method_id, system_id, sample_id, day, n_series, deviation, common,
+       deviation - common AS filtered
+FROM moved JOIN shared USING (type_id, day)
+"""

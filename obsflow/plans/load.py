@@ -144,6 +144,7 @@ class LoadResult:
     observation: DataFrame
     site: DataFrame
     report: DataFrame
+    rows: DataFrame | None = None  # what was applied, in the shape that the merge takes
 
 
 def load(delivery: Delivery, store: Store, plan: DataFrame | str,
@@ -152,7 +153,8 @@ def load(delivery: Delivery, store: Store, plan: DataFrame | str,
 
     ``plan`` is a mode (``upsert`` or ``sync``) for directories applied in
     batch-name order, or a DataFrame ``(batch, seq, mode)`` giving each
-    batch's position in the load sequence and its mode.  Files are accepted
+    batch's position in the load sequence and its mode; a batch that stands there
+    several times is loaded as often.  Files are accepted
     per batch as :func:`stop_at_first_failure` decides (sync batches also
     stop at write-time faults).  Each accepted file upserts its site; upsert
     files then upsert their rows and sync files replace their (site, type)
@@ -195,7 +197,7 @@ def load(delivery: Delivery, store: Store, plan: DataFrame | str,
                         F.get("coordinates", 1).alias("latitude"), "height",
                         "ground_relationship"))
     site = upsert_sites(store.site, sites_in)
-    return LoadResult(observation.select(*OBS_COLUMNS), site.select(*SITE_COLUMNS), report)
+    return LoadResult(observation.select(*OBS_COLUMNS), site.select(*SITE_COLUMNS), report, all_rows)
 
 
 def write_load(result: LoadResult, out_dir: str, inputs: list[str] | None = None) -> LoadResult:
@@ -223,4 +225,4 @@ def write_load(result: LoadResult, out_dir: str, inputs: list[str] | None = None
     obs = (spark.read.schema(TABLES["observation"]).parquet(f"{out}/observation.parquet")
            .select(*OBS_COLUMNS))
     return LoadResult(obs, spark.read.parquet(f"{out}/site.parquet"),
-                      spark.read.parquet(f"{out}/report.parquet"))
+                      spark.read.parquet(f"{out}/report.parquet"), result.rows)

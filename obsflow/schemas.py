@@ -51,6 +51,10 @@ TABLES: dict[str, T.StructType] = {
                          ("body", STR)),
 }
 
+# Later deliveries come in tables of the same shape.
+TABLES |= {"landing_files": TABLES["delivery_files"], "inbox_archives": TABLES["spool_archives"],
+           "inbox_messages": TABLES["queue_messages"]}
+
 CATALOGUE_TABLES = ["unit", "obs_type", "obs_method", "type_method", "obs_system", "obs_sample"]
 STORED_TABLES = CATALOGUE_TABLES + ["site", "observation"]
 

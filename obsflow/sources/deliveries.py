@@ -5,36 +5,81 @@ observation file ``X.csv`` comes with a GeoJSON sidecar ``X.json`` that names
 its site and series.  The functions here take a *listing* DataFrame with
 columns ``path, batch, modified, length, content`` - one row per file, with
 the text content - and derive load units from it.  :func:`list_directories`
-builds such a listing from real directories with Spark's ``binaryFile``
-source; the ``delivery_files`` table already has that shape.
+builds such a listing from real directories; the ``delivery_files`` table already has that shape.
 """
 
 from __future__ import annotations
 
 import re
 
+import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.functions.geojson import decode_sidecar
+from obsflow.functions.shipping import ship_by_value
 from obsflow.functions.text import field_at, field_count, record_lines
+from obsflow.sources.folders import hadoop_path
+
+ship_by_value(__name__)
+
+
+BATCH_BYTES = 1 << 24  # of file contents that are handed on at once
+
+
+def _file_system(path: str):
+    """The Arrow file system of a path, and a function from paths to its own names."""
+    found = re.match(r"([A-Za-z][\w+.-]*)://([^/]*)|([A-Za-z][\w+.-]*):", path)
+    if not found or (found[1] or found[3]) == "file":
+        return pyarrow.fs.LocalFileSystem(), lambda p: re.sub("^file:(//)?", "", p)
+    own, _ = pyarrow.fs.FileSystem.from_uri(f"{found[0]}/")
+    bucket = "" if own.type_name == "hdfs" else found[2]
+    return own, lambda p: bucket + p[len(found[0]):]
+
+
+def _list_files(batches):
+    """The files that lie directly in each directory."""
+    for given in batches:
+        for batch in given.column(0).to_pylist():
+            own, name = _file_system(batch)
+            files = [f for f in own.get_file_info(pyarrow.fs.FileSelector(name(batch))) if f.is_file]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([f"{batch}/{f.base_name}" for f in files], pa.string()), pa.array([batch] * len(files), pa.string()),
+                 pa.array([f.mtime_ns // 1000 for f in files], pa.timestamp("us", "UTC")),
+                 pa.array([f.size for f in files], pa.int64())], ["path", "batch", "modified", "length"])
+
+
+def _read_files(batches):
+    """The listing of files, with their contents as text."""
+    for given in batches:
+        held, start, content = 0, 0, []
+        for at, (path, size) in enumerate(zip(given.column(0).to_pylist(), given.column(3).to_pylist(), strict=True), 1):
+            own, name = _file_system(path)
+            with own.open_input_stream(name(path), compression=None) as file:
+                content.append(file.read().decode("utf-8", errors="replace"))
+            held += size
+            if held > BATCH_BYTES or at == given.num_rows:
+                part = given.slice(start, at - start)
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(content, pa.string())],
+                                                 [*given.schema.names, "content"])
+                held, start, content = 0, at, []
 
 
 def list_directories(spark: SparkSession, pattern: str) -> DataFrame:
-    """Listing of every file under the directories matching ``pattern``.
+    """Listing of the files in each directory that matches the glob ``pattern``.
 
-    ``pattern`` is a glob of delivery directories (``/spool/drop/*``); files
-    are listed recursively so that subdirectories show up, and then skipped by
-    :func:`discover_files`.  Content is decoded as UTF-8 on the JVM.
+    ``/spool/drop/*`` names delivery directories; their own subdirectories are
+    left out.  Spark's file sources pass over names that start with ``_`` or
+    ``.``, so tasks list and read the files themselves, first the directories
+    and then the files spread over tasks.  Any local, HDFS, S3 or GCS path will do.
     """
-    raw = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-           .load(pattern))
-    depth = len([p for p in re.sub(r"^[A-Za-z][\w+.-]*:(//[^/]*)?", "", pattern).split("/") if p])
-    parent = F.regexp_extract("path", rf"^((?:[A-Za-z][\w+.-]*:(?://[^/]*)?)?(?:/[^/]+){{{depth}}})/", 1)
-    return raw.select(
-        F.col("path"), parent.alias("batch"),
-        F.col("modificationTime").alias("modified"), F.col("length"),
-        F.decode("content", "UTF-8").alias("content"))
+    fs, path = hadoop_path(spark, pattern)
+    found = [s.getPath().toString() for s in fs.globStatus(path) or [] if s.isDirectory()]
+    files = "path string, batch string, modified timestamp, length long"
+    directories = spark.createDataFrame([(d,) for d in found], "batch string").repartition("batch")
+    return (directories.mapInArrow(_list_files, files).repartition("path")
+            .mapInArrow(_read_files, f"{files}, content string"))
 
 
 def with_name(files: DataFrame) -> DataFrame:

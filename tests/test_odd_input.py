@@ -38,12 +38,13 @@ def test_notification_with_text_after_the_object(spark):
         "good": (True, "k"), "tail": (False, None), "two": (False, None), "none": (False, None)}
 
 
-def test_files_in_a_subdirectory_are_not_a_batch(spark, scratch):
-    for name in ("b1/a b.csv", "b1/old/w.csv"):
+def test_every_file_name_counts_but_not_subdirectories(spark, scratch):
+    for name in ("b1/a b.csv", "b1/_a.csv", "b1/.b.csv", "b1/old/w.csv"):
         os.makedirs(os.path.dirname(f"{scratch}/{name}"), exist_ok=True)
         with open(f"{scratch}/{name}", "w") as out:
             out.write("time,value,error\n")
-    assert [r.file for r in discover_files(list_directories(spark, f"{scratch}/*")).collect()] == ["a b.csv"]
+    found = discover_files(list_directories(spark, f"{scratch}/*")).collect()
+    assert sorted(r.file for r in found) == [".b.csv", "_a.csv", "a b.csv"]
 
 
 @pytest.mark.parametrize("mode", ["upsert", "sync"])

@@ -39,7 +39,7 @@ TOKENIZER = "word_bpe_49k.json"
 LEXICON_WORDS = 1 << 15    # capacity of the transducer
 LONG_WORD = 100            # letters from which pairs are kept in a heap
 NO_PAIR = 1 << 62
-MEMO_WORDS = 1 << 19       # words that a task remembers before it starts anew
+MEMO_WORDS = 1 << 17       # words that a task remembers before it starts anew
 BATCH_BYTES = 4 << 20
 
 

@@ -47,6 +47,12 @@ def short_pairs(lists: DataFrame, percent: int) -> DataFrame:
             .where(100 * F.least("_a", "_b") >= percent * F.greatest("_a", "_b")).select("a", "b").distinct())
 
 
+def with_widths(lists: DataFrame) -> DataFrame:
+    """Add the ``width`` of its list to each row ``token, node, size``."""
+    widths = lists.groupBy("token").agg(F.count(F.lit(1)).alias("width")).where("width > 1")
+    return lists.select("token", "node", "size").join(widths, "token").select("token", "node", "size", "width")
+
+
 def leaders(lists: DataFrame) -> DataFrame:
     """``node, leader`` for the members of long lists ``token, node``."""
     weights = lists.groupBy("node").agg(F.count(F.lit(1)).alias("weight"))
@@ -171,14 +177,13 @@ def linked(lists: DataFrame, roots: DataFrame, links: DataFrame, possible: Calla
            sketches: DataFrame, close: Callable, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Merge components ``node, root`` until no list holds similar sets of two.
 
-    ``lists`` are ``token, node, size`` without repeats.  ``possible`` drops pairs
+    ``lists`` are ``token, node, size, width`` without repeats.  ``possible`` drops pairs
     ``a, b`` that cannot be similar, and ``close`` tells the same for all pairs of
     two lists of sizes and of ``sketches`` (``node, size, found``).  ``sets_of`` returns ``node, found`` (the
     distinct members) for given nodes.  ``links`` are known beforehand.
     """
-    widths = lists.groupBy("token").agg(F.count(F.lit(1)).alias("width")).where("width > 1")
-    lists = stored(lists.select("token", "node", "size").join(widths, "token"))
-    pairs = stored(possible(short_pairs(lists.where(F.col("width") <= SHORT_LIST).drop("width"), percent)))
+    pairs = stored(possible(short_pairs(
+        lists.where(F.col("width").between(2, SHORT_LIST)).select("token", "node", "size"), percent)))
     groups = stored(leaders(lists.where(F.col("width") > SHORT_LIST).select("token", "node")))
     groups = stored(in_blocks(groups.join(sketches, "node"), _hopeful(close), "node long, leader long").distinct())
     led = stored(possible(groups.where("node <> leader").toDF("a", "b")))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.functions.shipping import ship_by_value
-from obsflow.llm.linking import linked, named, set_hash, sets_of_texts
+from obsflow.llm.linking import linked, named, set_hash, sets_of_texts, with_widths
 from obsflow.llm.shared import stored
 from obsflow.llm.shingles import ShingleHasher, by_length, scramble
 
@@ -113,7 +113,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     none = nodes.select(F.col("node").alias("a"), F.col("node").alias("b")).where("false")
     least = nodes.select("node", "least")
     sketches = nodes.select("node", F.col("n_shingles").alias("size"), F.col("signature").alias("found"))
-    roots = linked(_posted(nodes), alone, none, _agreeing(nodes), sketches, _close, sets_of_texts(texts, least), PERCENT)
+    roots = linked(stored(with_widths(_posted(nodes))), alone, none, _agreeing(nodes), sketches, _close, sets_of_texts(texts, least), PERCENT)
     return named(profiles, least, roots).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from obsflow.functions.shipping import ship_by_value
-from obsflow.llm.linking import linked, long_lists, named, set_hash, sets_of_texts
+from obsflow.llm.linking import linked, long_lists, named, set_hash, sets_of_texts, with_widths
 from obsflow.llm.shared import join_sized, stored
 from obsflow.llm.shingles import ShingleHasher, by_length
 
@@ -218,9 +218,13 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     lists = stored(posted.withColumn("split", split).repartition("token", "split")
                    .dropDuplicates(["token", "split", "node", "share"])
                    .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("token", "split")))
-                   .where("n > 1 or hot").select("token", "node", "size", "share"))
+                   .where("n > 1 or hot").select("token", "node", "size", "share", "hot", "n"))
+    # Only lists that were split are counted again.
+    inverted = lists.where("share = 0")
+    inverted = inverted.where("not hot").select("token", "node", "size", F.col("n").alias("width")).unionByName(
+        stored(with_widths(inverted.where("hot"))))
     least, roots = nodes.select("node", "least"), nodes.select("node", F.col("node").alias("root"))
-    roots = linked(lists.where("share = 0").select("token", "node", "size"), roots,
+    roots = linked(inverted, roots,
                    _subset_links(lists.where("share > 0")), _possible(nodes),
                    nodes.select("node", F.col("n_shingles").alias("size"), F.col("bits").alias("found")), _close,
                    sets_of_texts(texts, least), PERCENT)

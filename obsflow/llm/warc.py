@@ -180,8 +180,9 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
     records = pinned(pages.select("page_id", "url", "html").mapInArrow(
         write, "archive string, record long, page_id long, payload_bytes long, payload_digest string"))
-    archives = find_revisits(records)
-    return pinned(archives.repartition("archive").mapInArrow(rewrite, "archive string"))
+    archives = pinned(find_revisits(records))
+    # The rows are small whatever the archives weigh, so Spark would put them into one task.
+    return pinned(archives.repartition(max(1, archives.count())).mapInArrow(rewrite, "archive string"))
 
 
 def read_archives(archives: DataFrame, folder: str) -> DataFrame:

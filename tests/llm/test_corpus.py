@@ -215,6 +215,13 @@ def test_archives_round_trip(spark, scratch):
         assert gzip.GzipFile(fileobj=io.BytesIO(file.read())).read().startswith(b"WARC/1.1\r\n")
 
 
+def test_archives_are_rewritten_by_several_tasks(spark, scratch):
+    pages = spark.range(40).selectExpr("id as page_id", "'http://h/' as url", "repeat('x', 50) as html").repartition(8)
+    written = warc.write_archives(pages, f"file://{scratch}")
+    tasks = written.withColumn("task", F.spark_partition_id()).collect()
+    assert len(tasks) == 8 and len({r.task for r in tasks}) > 4
+
+
 def test_fingerprints(docs):
     rows = {r.doc_id: r for r in digests.fingerprint_documents(docs).collect()}
     assert len(rows) == len(TEXTS)

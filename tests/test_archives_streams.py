@@ -113,3 +113,21 @@ def test_stream_load_restart_equals_batch(spark, scratch):
     latest = S.final_latest(spark, out_b)
     want = latest_observation_per_series(obs_a)
     assert sorted(map(tuple, latest.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_rejected_archives_keep_their_triggers_over_a_restart(spark, scratch):
+    good = {"./a.csv": VALID_CSV, "./a.json": sidecar()}
+    bad = {"./b.csv": "t\nx\n", "./b.json": sidecar()}
+    archives = {"1.tar.gz": b"not an archive", "2.tar.gz": _tar(good), "3.tar.gz": _tar(good | bad | {"./c.csv": "x"}),
+                "4.tar.gz": _tar(good | bad), "df.5.tar.gz": _tar({"./a.csv": "t,v,e\n", "./a.json": sidecar()}),
+                "6.tar.gz": _tar({"./readme": "x"})}
+    arrived = [(key, blob, 1_700_000_000 + 100 * i) for i, (key, blob) in enumerate(archives.items())]
+    out = os.path.join(scratch, "out")
+    for part in (arrived[:3], arrived[3:]):
+        S.start_stream_load(spark, _spool(scratch, part), data_dir("sf0.001"), out).awaitTermination()
+    assert {tuple(r) for r in S.reject_report(spark, out).collect()} == {
+        ("1.tar.gz", 1, "bad_archive", None), ("3.tar.gz", 3, "missing_sidecar", None),
+        ("4.tar.gz", 4, "bad_record", "b.csv"), ("df.5.tar.gz", 5, "empty_sync", "a.csv")}
+    copies = spark.read.parquet(f"{out}/stage/v*/rejects.parquet").collect()
+    assert {r.archive_key: bytes(r.content) for r in copies} == {
+        k: v for k, v in archives.items() if k not in ("2.tar.gz", "6.tar.gz")}

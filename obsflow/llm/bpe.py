@@ -33,10 +33,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.functions.shipping import ship_by_value
-from obsflow.llm.shared import shared_folder
+from obsflow.llm.shared import shared_folder, stored
 
 TOKENIZER = "word_bpe_49k.json"
 LEXICON_WORDS = 1 << 15    # capacity of the transducer
+CLASSES = 8                # of word counts, per doubling
 LONG_WORD = 100            # letters from which pairs are kept in a heap
 NO_PAIR = 1 << 62
 MEMO_WORDS = 1 << 17       # words that a task remembers before it starts anew
@@ -306,6 +307,23 @@ def count_words(docs: DataFrame, spec) -> DataFrame:
         F.sum("n").alias("n"))
 
 
+def most_frequent(counts: DataFrame, words: int) -> DataFrame:
+    """The most frequent of the words ``word, n``, ``words`` at most.
+
+    Counts are put into a few hundred classes.  Whole classes are taken from
+    the highest on, as long as they fit, so no task has to sort or send words
+    that others outdo.
+    """
+    kind = F.floor(F.log2("n") * CLASSES).cast("int")
+    total, least = 0, None
+    for row in sorted(counts.groupBy(kind.alias("kind")).count().collect(), reverse=True):
+        total += row["count"]
+        if total > words:
+            break
+        least = row.kind
+    return counts.where(kind >= F.lit(least)).select("word")
+
+
 def publish_lexicon(docs: DataFrame, spec, words: int = LEXICON_WORDS) -> str:
     """Compile the most frequent words of ``docs`` and hand the file to executors.
 
@@ -313,8 +331,7 @@ def publish_lexicon(docs: DataFrame, spec, words: int = LEXICON_WORDS) -> str:
     shared folder to every executor, also to ones that start later.
     """
     spark, bpe = docs.sparkSession, WordBpe(spec.value)
-    top = count_words(docs, spec).orderBy(F.desc("n"), "word").limit(words).select("word").collect()
-    top = [row.word for row in top]
+    top = sorted(row.word for row in most_frequent(stored(count_words(docs, spec)), words).collect())
     data = compile_lexicon({w.encode(): ids for w, ids in zip(top, bpe.merge_all(top), strict=True)})
     name = f"lexicon-{uuid.uuid4().hex}.bin"
     folder = shared_folder(spark)

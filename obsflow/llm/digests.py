@@ -146,7 +146,7 @@ def with_next(docs: DataFrame) -> DataFrame:
                 F.struct(part(F.col("_id")).alias("part"), F.lit(False).alias("extra")),
                 F.when(F.col("_copy").isNotNull(), F.struct(F.col("_copy").alias("part"), F.lit(True).alias("extra"))))))
             .select("doc_id", "text", F.explode("_parts").alias("_part")).select("doc_id", "text", "_part.*")
-            .repartition(parts, "part").sortWithinPartitions("part", "extra", "doc_id", "text"))
+            .repartitionById(parts, F.col("part")).sortWithinPartitions("part", "extra", "doc_id", "text"))
 
 
 def edited(text: str, following: str) -> str:

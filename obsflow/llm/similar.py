@@ -96,7 +96,7 @@ def _doublings(profiles: DataFrame) -> np.ndarray:
     """How often each bucket's count doubles the mean: a fixed-size table."""
     counts = (profiles.where("sketch is not null").select("sketch").rdd
               .map(lambda row: np.frombuffer(zlib.decompress(row[0]), np.int64))
-              .treeReduce(lambda a, b: a + b))
+              .treeAggregate(np.zeros(1 << SKETCH_BITS, np.int64), lambda a, b: a + b, lambda a, b: a + b))
     return np.log2(np.maximum(counts / max(counts.mean(), 1.0), 1.0)).astype(np.uint8)
 
 

@@ -265,3 +265,20 @@ def test_batches_are_cut_by_length_without_losing_rows(monkeypatch):
     parts = list(shingle_sets.by_length([batch.slice(0, 0), batch]))
     assert [row for part in parts for row in part.column(0).to_pylist()] == list(range(len(texts)))
     assert max(sum(len(t or b"") for t in part.column(1).to_pylist()[1:]) for part in parts) < 10
+
+
+@pytest.mark.parametrize("room,found", [(0, ""), (1, "a"), (2, "a"), (3, "abc"), (9, "abcd")])
+def test_lexicon_takes_whole_classes_of_counts(spark, room, found):
+    counts = spark.createDataFrame([("a", 900), ("b", 40), ("c", 40), ("d", 1)], "word string, n long")
+    assert "".join(sorted(r.word for r in bpe.most_frequent(counts, room).collect())) == found
+
+
+def test_near_duplicates_of_no_documents(spark):
+    assert similar.similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_documents_are_dealt_to_one_task_per_part(spark):
+    many = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"))
+    sizes = digests.with_next(many).groupBy(F.spark_partition_id()).count().collect()
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(sizes) == parts and max(r["count"] for r in sizes) < 2 * 4000 / parts

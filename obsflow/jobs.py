@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.functions.numbers import ewkb_point
-from obsflow.operators import checks, history, integrity, keys, merge, sequence, series
+from obsflow.functions.timefmt import utc_day
+from obsflow.operators import checks, history, integrity, keys, merge, plots, sequence, series, strain
 from obsflow.plans import load as L
 from obsflow.plans.inbox import drain
 from obsflow.schemas import OBS_COLUMNS, OBS_KEY, SERIES, SITE_COLUMNS
@@ -358,6 +359,27 @@ def withdraw_delivery(spark: SparkSession, location: str, batch: str | None = No
     return changes
 
 
+def refresh_daily_means(spark: SparkSession, location: str, out_dir: str | None = None) -> DataFrame:
+    """Load the landed files and bring a stored table of daily means up to date.
+
+    Returns the days that changed, with their former count and mean.  The means
+    before the load, the loaded tables and the new means are written.  Only
+    changed days are computed anew; all others are taken from the old means.
+    """
+    stored, loaded = _landed(spark, location)
+    out = output_dir(spark, "daily-means", out_dir)
+    before = _write_table(series.daily_series_mean(stored), f"{out}/before/daily_mean.parquet")
+    after = L.write_load(loaded, f"{out}/after", [location])
+    day = [*SERIES, "day"]
+    days = L.materialize(history.changed_days(stored, loaded.rows))
+    touched = (after.observation.withColumn("day", utc_day(F.col("time"))).join(days, day, "left_semi").drop("day"))
+    former = before.select(*day, F.col("n").alias("previous_n"), F.col("mean_value").alias("previous_mean"))
+    changes = _write_table(series.daily_series_mean(touched).join(former, day, "left"), f"{out}/changed_days.parquet")
+    _write_table(before.join(days, day, "left_anti").unionByName(changes.select(*before.columns)),
+                 f"{out}/after/daily_mean.parquet")
+    return changes
+
+
 def load_counts(spark: SparkSession, location: str, out_dir: str | None = None) -> DataFrame:
     """Files found and applied, and table sizes before and after an upsert load."""
     result = _load(spark, location, "upsert", out_dir)
@@ -614,6 +636,16 @@ def common_mode_filter(spark: SparkSession, location: str) -> DataFrame:
     return series.common_mode_filter(_obs(spark, location))
 
 
+def series_sparklines(spark: SparkSession, location: str, width: int = 100) -> DataFrame:
+    """The observations that a plot of ``width`` pixels needs to show each series."""
+    return plots.series_sparklines(_obs(spark, location), width)
+
+
+def strain_rates(spark: SparkSession, location: str) -> DataFrame:
+    """How fast the ground stretches, shears and turns around each site."""
+    return strain.strain_rates(_obs(spark, location), read_table(spark, location, "site"))
+
+
 def series_error_weighted_mean(spark: SparkSession, location: str) -> DataFrame:
     """Per series and UTC day: error-weighted mean and combined error."""
     return series.series_error_weighted_mean(_obs(spark, location))

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from obsflow.operators.merge import SCOPE, row_order
-from obsflow.schemas import OBS_COLUMNS, OBS_KEY
+from obsflow.functions.timefmt import utc_day
+from obsflow.operators.merge import SCOPE, last_write_wins, row_order
+from obsflow.schemas import OBS_COLUMNS, OBS_KEY, SERIES
 
 
 def greatest_stored(observation: DataFrame) -> DataFrame:
@@ -77,6 +78,18 @@ def apply_changes(observation: DataFrame, changes: DataFrame) -> DataFrame:
     return kept.unionByName(changes.where("action = 'restore'").select(*OBS_COLUMNS))
 
 
+def changed_days(observation: DataFrame, rows: DataFrame) -> DataFrame:
+    """Series and UTC days on which ``rows`` of upsert loads changed an observation.
+
+    ``observation`` has one row per key.  Rows that only repeat stored numbers
+    change nothing.
+    """
+    before = observation.select(*OBS_KEY, F.col("value").alias("_value"), F.col("error").alias("_error"))
+    written = last_write_wins(rows.withColumns({"batch": F.col("order.batch"), "file": F.col("order.file")}))
+    return (written.join(before, OBS_KEY, "left").where(~same("_value", "_error"))
+            .select(*SERIES, utc_day(F.col("time")).alias("day")).distinct())
+
+
 def changes_per_load(observation: DataFrame, rows: DataFrame) -> DataFrame:
     """``seq, inserted, updated, deleted``: keys that each load changed.
 

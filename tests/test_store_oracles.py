@@ -5,7 +5,7 @@ import pytest
 from conftest import data_dir
 from helpers import assert_same_rows, duck, rows_of
 from obsflow import jobs
-from obsflow.operators import integrity, keys, series
+from obsflow.operators import integrity, keys, plots, series, strain
 from obsflow.sources import archives
 
 CASES = [
@@ -23,6 +23,8 @@ CASES = [
     (jobs.series_linear_velocity, series.SERIES_LINEAR_VELOCITY_SQL),
     (jobs.robust_outlier_flags, series.ROBUST_OUTLIER_FLAGS_SQL),
     (jobs.daily_interpolation, series.DAILY_INTERPOLATION_SQL),
+    (jobs.series_sparklines, plots.SERIES_SPARKLINES_SQL),
+    (jobs.strain_rates, strain.STRAIN_RATES_SQL),
     (jobs.check_required_columns, integrity.CHECK_REQUIRED_COLUMNS_SQL),
     (jobs.check_unique_keys, integrity.CHECK_UNIQUE_KEYS_SQL),
     (jobs.check_foreign_keys, integrity.CHECK_FOREIGN_KEYS_SQL),

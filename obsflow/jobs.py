@@ -843,6 +843,24 @@ def drain_inbox(spark: SparkSession, location: str, out_dir: str | None = None)
                  read_store(spark, location), out_dir or output_dir(spark, "inbox"))
 
 
+def undone_corrections(spark: SparkSession, location: str) -> DataFrame:
+    """Archives of the inbox that put old observations back over later corrections.
+
+    All archives load one after another, in the order of their times.
+    """
+    inbox = read_table(spark, location, "inbox_archives")
+    store = read_store(spark, location)
+    plan = L.materialize(keys.number_rows(inbox.select("modified", "archive_key"), ["modified", "archive_key"], out="seq")
+                         .select(F.col("archive_key").alias("batch"), "seq",
+                                 A.route_load_mode(F.col("archive_key")).alias("mode")))
+    d = L.Delivery(A.archive_listing(L.materialize(A.expand_archives(inbox))), store)
+    undone = history.undone_corrections(store.observation, L.load(d, store, plan).rows)
+    name = lambda key, seq: plan.select(F.col("batch").alias(key), F.col("seq").alias(seq))
+    return (undone.withColumnRenamed("changed_by", "_by").join(name("archive_key", "seq"), "seq")
+            .join(name("changed_by", "_by"), "_by", "left")
+            .select("archive_key", *OBS_KEY, "value", "error", "lost_value", "lost_error", "changed_by"))
+
+
 def export_keyed_store(spark: SparkSession, location: str, out_dir: str | None = None) -> DataFrame:
     """Write the store as files for an integer-keyed PostgreSQL schema.
 

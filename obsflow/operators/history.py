@@ -17,6 +17,11 @@ from obsflow.operators.merge import SCOPE, last_write_wins, row_order
 from obsflow.schemas import OBS_COLUMNS, OBS_KEY, SERIES
 
 
+def _turns():
+    """The loads of a key in order, the stored row first."""
+    return Window.partitionBy(*OBS_KEY).orderBy(F.col("seq").asc_nulls_first())
+
+
 def greatest_stored(observation: DataFrame) -> DataFrame:
     """One row per key: of stored rows that share it, the greatest value, then error."""
     return (observation.groupBy(*OBS_KEY).agg(F.max(F.struct("value", "error")).alias("w"))
@@ -90,13 +95,12 @@ def changed_days(observation: DataFrame, rows: DataFrame) -> DataFrame:
             .select(*SERIES, utc_day(F.col("time")).alias("day")).distinct())
 
 
-def changes_per_load(observation: DataFrame, rows: DataFrame) -> DataFrame:
-    """``seq, inserted, updated, deleted``: keys that each load changed.
+def _followed(observation: DataFrame, rows: DataFrame) -> DataFrame:
+    """``seq``, key, value and error of the stored rows and of what each load wrote.
 
-    Each load compares with the table just before it.  A series replacement
-    deletes the keys of its (site, type) that it does not bring again, so every
-    write is followed to the next write of its key or the next replacement of
-    its scope, whichever comes first.
+    A series replacement deletes the keys of its (site, type) that it does not
+    bring again.  ``gone`` is the load that did so before the next write of the
+    key, if any.  Stored rows have no ``seq``, loads have one each.
     """
     rows = rows.withColumn("seq", F.col("order.seq"))
     cuts = rows.where("mode = 'sync'").groupBy("seq", *SCOPE).agg(F.max("order").alias("cut"))
@@ -106,14 +110,21 @@ def changes_per_load(observation: DataFrame, rows: DataFrame) -> DataFrame:
     named = observation.join(rows.select(*SCOPE).distinct(), SCOPE, "left_semi")
     stored = greatest_stored(named).withColumn("seq", F.lit(None).cast("long"))
     replaced = cuts.groupBy(*SCOPE).agg(F.collect_set("seq").alias("replaced"))
-
-    turns = Window.partitionBy(*OBS_KEY).orderBy(F.col("seq").asc_nulls_first())
     later = F.array_min(F.filter("replaced", lambda s: F.col("seq").isNull() | (s > F.col("seq"))))
-    followed = (stored.unionByName(written).join(replaced, SCOPE, "left")
-                .withColumns({"later": later, "next": F.lead("seq").over(turns)})
-                .withColumn("gone", F.when(F.col("next").isNull() | (F.col("later") < F.col("next")), F.col("later"))))
-    before = {c: F.lag(c).over(turns) for c in ("value", "error", "gone")}
-    seen = followed.withColumns({f"_{c}": x for c, x in before.items()} | {"n": F.row_number().over(turns)})
+    return (stored.unionByName(written).join(replaced, SCOPE, "left")
+            .withColumns({"later": later, "next": F.lead("seq").over(_turns())})
+            .withColumn("gone", F.when(F.col("next").isNull() | (F.col("later") < F.col("next")), F.col("later")))
+            .drop("replaced", "later", "next"))
+
+
+def changes_per_load(observation: DataFrame, rows: DataFrame) -> DataFrame:
+    """``seq, inserted, updated, deleted``: keys that each load changed.
+
+    Each load compares with the table just before it.
+    """
+    before = {c: F.lag(c).over(_turns()) for c in ("value", "error", "gone")}
+    seen = _followed(observation, rows).withColumns(
+        {f"_{c}": x for c, x in before.items()} | {"n": F.row_number().over(_turns())})
     new = (F.col("n") == 1) | F.col("_gone").isNotNull()
     count = lambda condition: F.when(condition, 1).otherwise(0)
     writes = seen.where(F.col("seq").isNotNull()).select(
@@ -123,3 +134,25 @@ def changes_per_load(observation: DataFrame, rows: DataFrame) -> DataFrame:
         F.col("gone").alias("seq"), F.lit(0).alias("inserted"), F.lit(0).alias("updated"), F.lit(1).alias("deleted"))
     return writes.unionByName(deletes).groupBy("seq").agg(
         *[F.sum(c).alias(c) for c in ("inserted", "updated", "deleted")])
+
+
+def undone_corrections(observation: DataFrame, rows: DataFrame) -> DataFrame:
+    """Writes that put an observation back to what it had been before a correction.
+
+    One row per load (``seq``) and key whose value and error change to a pair
+    that the key has held before.  ``lost_value`` and ``lost_error`` stood there
+    until then (null if the key was absent), set or deleted by load ``changed_by``.
+    """
+    followed = _followed(observation, rows)
+    none = F.lit(None).cast("double")
+    deleted = followed.where("gone is not null").select(
+        F.col("gone").alias("seq"), *OBS_KEY, none.alias("value"), none.alias("error"))
+    before = {f"_{c}": F.lag(c).over(_turns()) for c in ("value", "error")}
+    changes = (followed.drop("gone").unionByName(deleted)
+               .withColumns(before | {"n": F.row_number().over(_turns())}).where((F.col("n") == 1) | ~same("_value", "_error"))
+               .withColumns({"changed_by": F.lag("seq").over(_turns())}))
+    # Neighbouring changes differ, so a pair that comes a second time has been away.
+    again = F.row_number().over(Window.partitionBy(*OBS_KEY, "value", "error").orderBy(F.col("seq").asc_nulls_first()))
+    return (changes.withColumn("times", again).where("times > 1 and value is not null")
+            .select("seq", *OBS_KEY, "value", "error", F.col("_value").alias("lost_value"),
+                    F.col("_error").alias("lost_error"), "changed_by"))

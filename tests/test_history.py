@@ -87,6 +87,40 @@ def test_withdrawn_delivery_leaves_what_others_set(landed, batch):
     assert table(history.apply_changes(loaded.observation.dropDuplicates(OBS_KEY), changes)) == after
 
 
+def test_undone_corrections_equal_loading_one_by_one(spark):
+    rnd = random.Random(9)
+    # Made-up loads of both modes with up to two files each, over few keys and values.
+    loads = [(rnd.choice(["upsert", "upsert", "sync"]),
+              [(t, {d: rnd.randint(0, 2) for d in rnd.sample(range(5), rnd.randint(1, 4))})
+               for t in rnd.choices("en", k=rnd.randint(1, 2))]) for _ in range(14)]
+    loads.append(loads[-1])  # the same once more
+    stored = [("e", 0, 1), ("e", 0, 2), ("e", 1, 1), ("n", 2, 0), ("u", 3, 7)]
+    held = {(t, d): float(v) for t, d, v in sorted(stored)}
+    had, last, want = {k: {v} for k, v in held.items()}, {}, set()
+    for seq, (mode, files) in enumerate(loads):
+        before = dict(held)
+        for t, values in files:
+            if mode == "sync":
+                held = {k: v for k, v in held.items() if k[0] != t}
+            held |= {(t, d): float(v) for d, v in values.items()}
+        for k in before.keys() | held.keys():
+            if before.get(k) != held.get(k):
+                if held.get(k) in had.get(k, ()):
+                    want.add((seq, *k, held[k], before.get(k), last[k]))
+                last[k] = seq
+            if k in held:
+                had.setdefault(k, set()).add(held[k])
+    files = {f"b{s:02}/{i}.csv": csv(v) for s, (_, x) in enumerate(loads) for i, (_, v) in enumerate(x)} | {
+        f"b{s:02}/{i}.json": sidecar(site="S", type_id=t) for s, (_, x) in enumerate(loads) for i, (t, _) in enumerate(x)}
+    plan = spark.createDataFrame([(f"b{s:02}", s, mode) for s, (mode, _) in enumerate(loads)], "batch string, seq long, mode string")
+    store = store_with(spark, data_dir("sf0.001"), stored_rows(spark, stored))
+    result = load(Delivery(listing(spark, files), store), store, plan)
+    got = [(r.seq, r.type_id, (r.time.replace(tzinfo=None) - DAY).days, r.value, r.lost_value, r.changed_by)
+           for r in history.undone_corrections(store.observation, result.rows).collect()]
+    assert len(got) == len(set(got)) > 3 and set(got) == want
+    assert not any(r[0] == len(loads) - 1 for r in got)
+
+
 def archive(files):
     out = io.BytesIO()
     with tarfile.open(fileobj=out, mode="w:gz") as tar:

@@ -75,7 +75,7 @@ def utc_text(ts: Column) -> Column:
     """``YYYY-MM-DDTHH:MM:SS.ffffffZ`` in UTC, independent of the session zone."""
     us = F.unix_micros(ts)
     day_us = F.pmod(us, F.lit(MICROS_PER_DAY))
-    day = F.date_from_unix_date(F.floor(us / F.lit(MICROS_PER_DAY)).cast("int"))
+    day = F.date_from_unix_date(((us - day_us) / F.lit(MICROS_PER_DAY)).cast("int"))
     secs = F.floor(day_us / F.lit(MICROS_PER_SECOND))
     return F.concat(
         F.date_format(day, "yyyy-MM-dd"), F.lit("T"),

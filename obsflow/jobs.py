@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from obsflow.functions.numbers import ewkb_point
 from obsflow.functions.timefmt import utc_day
 from obsflow.operators import checks, history, integrity, keys, merge, plots, sequence, series, strain
+from obsflow.plans import export
 from obsflow.plans import load as L
 from obsflow.plans.inbox import drain
 from obsflow.schemas import OBS_COLUMNS, OBS_KEY, SERIES, SITE_COLUMNS
@@ -878,6 +879,23 @@ def export_keyed_store(spark: SparkSession, location: str, out_dir: str | None =
     return good
 
 
+def export_deliveries(spark: SparkSession, location: str, out_dir: str | None = None) -> DataFrame:
+    """Write the store as delivery directories, to fill or restore another store.
+
+    Returns the observations read back from the files, with the directory and
+    file that holds each.  Those that the loader would refuse are set aside in
+    ``left_out.parquet`` with the reason.
+    """
+    store = read_store(spark, location)
+    rows = L.materialize(export.sort_out(store))
+    out = output_dir(spark, "deliveries", out_dir)
+    (rows.filter(F.col("reason").isNotNull()).select(*OBS_COLUMNS, "reason")
+     .write.mode("errorifexists").parquet(f"{out}/left_out.parquet"))
+    export.write_deliveries(rows.filter(F.col("reason").isNull()), export.first_sites(store.site), f"{out}/files")
+    written = L.Delivery(D.list_directories(spark, f"{out}/files/*"), store)
+    return written.typed_rows().select(*OBS_COLUMNS, "batch", "file")
+
+
 def export_to_database(spark: SparkSession, location: str, url: str | None = None,
                        max_connections: int = 2) -> DataFrame:
     """Deliver the site and observation tables to a relational database.

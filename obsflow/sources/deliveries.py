@@ -10,7 +10,9 @@ builds such a listing from real directories; the ``delivery_files`` table alread
 
 from __future__ import annotations
 
+import itertools
 import re
+import uuid
 
 import pyarrow as pa
 import pyarrow.fs
@@ -82,6 +84,40 @@ def list_directories(spark: SparkSession, pattern: str) -> DataFrame:
             .mapInArrow(_read_files, f"{files}, content string"))
 
 
+def _write_lines(batches):
+    """Write runs of rows with one path to its file, which gets its name when it is whole."""
+    path = held = file = own = name = None
+
+    def finish():
+        if file is not None:
+            file.close()
+            own.move(held, name(path))
+
+    for batch in batches:
+        rows = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)
+        for next_path, run in itertools.groupby(rows, key=lambda row: row[0]):
+            if next_path != path:
+                finish()
+                path = next_path
+                own, name = _file_system(path)
+                held = f"{name(path)}.{uuid.uuid4().hex}"
+                own.create_dir(name(path.rsplit("/", 1)[0]), recursive=True)
+                file = own.open_output_stream(held, compression=None)
+            file.write("".join(f"{line}\n" for _, line in run).encode())
+        yield batch.select([0]).slice(0, 0)
+    finish()
+
+
+def write_lines(lines: DataFrame, order: str) -> None:
+    """Write each ``line`` to the file that its ``path`` names, by ascending ``order``.
+
+    One task writes a whole file, line by line; a task that runs again
+    replaces its files by equal ones.
+    """
+    (lines.repartition("path").sortWithinPartitions("path", order).select("path", "line")
+     .mapInArrow(_write_lines, "path string").write.format("noop").mode("overwrite").save())
+
+
 def with_name(files: DataFrame) -> DataFrame:
     """Add ``name``: the path after ``batch`` and ``/`` (may hold a ``/``)."""
     return files.withColumn(

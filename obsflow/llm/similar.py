@@ -103,12 +103,14 @@ def _doublings(profiles: DataFrame) -> np.ndarray:
 def _poster(doublings, boundary: int):
     """Post documents (doc_id, text) under subsets or their rarest shingles.
 
-    Copies within a task are posted once, as far as it remembers them.
+    ``kind`` is 0 for a shingle, from 1 to ``SPLITS`` for a part of a frequent
+    one's list, and beyond that ``SPLITS`` plus the size of a subset.  Copies
+    within a task are posted once, as far as it remembers them.
     """
     def post(batches):
         hasher, common, seen = ShingleHasher(), doublings.value, set()
         for batch in by_length(batches):
-            tokens, nodes, sizes, shares, hot = [], [], [], [], []
+            tokens, nodes, sizes, kinds = [], [], [], []
             for text in batch.column(1):
                 found = hasher.shingles(text.as_py())
                 n, node = len(found), set_hash(found)
@@ -122,21 +124,19 @@ def _poster(doublings, boundary: int):
                         keys = [xxhash.xxh3_64_intdigest(found[list(c)].tobytes(), seed=share) - (1 << 63)
                                 for c in itertools.combinations(range(n), share)]
                         tokens.append(np.array(keys, np.int64))
-                        shares.append(np.full(len(keys), share, np.int16))
-                        hot.append(np.zeros(len(keys), bool))
+                        kinds.append(np.full(len(keys), SPLITS + share, np.int16))
                 if 100 * n >= PERCENT * (boundary + 1):
                     level = common[found >> np.uint64(64 - SKETCH_BITS)]
                     rarest = np.lexsort((found, level))[:prefix_length(n)]
                     tokens.append(found[rarest].view(np.int64))
-                    shares.append(np.zeros(len(rarest), np.int16))
-                    hot.append(level[rarest] >= FREQUENT)
+                    kinds.append(np.where(level[rarest] >= FREQUENT, 1 + node % SPLITS, 0).astype(np.int16))
                 for added in tokens[len(nodes):]:
                     nodes.append(np.full(len(added), node, np.int64))
                     sizes.append(np.full(len(added), n, np.int32))
             if tokens:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(x)) for x in (tokens, nodes, sizes, shares, hot)],
-                    ["token", "node", "size", "share", "hot"])
+                    [pa.array(np.concatenate(x)) for x in (tokens, nodes, sizes, kinds)],
+                    ["token", "node", "size", "kind"])
     return post
 
 
@@ -146,10 +146,10 @@ def _subset_links(lists: DataFrame) -> DataFrame:
     If any two members of a list are linked by it, so is each of them with the
     smallest member, whose needed overlap is no larger.
     """
-    first = lists.groupBy("token", "share").agg(F.min(F.struct("size", "node")).alias("first"))
+    first = lists.groupBy("token", "kind").agg(F.min(F.struct("size", "node")).alias("first"))
     needed = F.ceil(PERCENT * (F.col("size") + F.col("first.size")) / (100 + PERCENT))
-    return (lists.join(first, ["token", "share"])
-            .where((F.col("node") != F.col("first.node")) & (F.col("share") >= needed))
+    return (lists.join(first, ["token", "kind"])
+            .where((F.col("node") != F.col("first.node")) & (F.col("kind") - SPLITS >= needed))
             .select(F.col("node").alias("a"), F.col("first.node").alias("b")).distinct())
 
 
@@ -211,21 +211,18 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     nodes = stored(profiles.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("least"), F.first("n_shingles").alias("n_shingles"), F.first("bits").alias("bits")))
 
-    split = F.when(F.col("hot"), F.pmod("node", F.lit(SPLITS))).otherwise(F.lit(0))
-    posted = texts.mapInArrow(
-        _poster(doublings, boundary), "token long, node long, size int, share short, hot boolean")
+    posted = texts.mapInArrow(_poster(doublings, boundary), "token long, node long, size int, kind short")
+    hot, subset = F.col("kind").between(1, SPLITS), F.col("kind") > SPLITS
     # Repeats go, and shingles of one set are dropped, where the shuffle has put them.
-    lists = stored(posted.withColumn("split", split).repartition("token", "split")
-                   .dropDuplicates(["token", "split", "node", "share"])
-                   .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("token", "split")))
-                   .where("n > 1 or hot").select("token", "node", "size", "share", "hot", "n"))
+    lists = stored(posted.repartition("token", "kind").dropDuplicates(["token", "kind", "node"])
+                   .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("token", "kind")))
+                   .where((F.col("n") > 1) | hot))
     # Only lists that were split are counted again.
-    inverted = lists.where("share = 0")
-    inverted = inverted.where("not hot").select("token", "node", "size", F.col("n").alias("width")).unionByName(
-        stored(with_widths(inverted.where("hot"))))
+    inverted = lists.where("kind = 0").select("token", "node", "size", F.col("n").alias("width")).unionByName(
+        stored(with_widths(lists.where(hot))))
     least, roots = nodes.select("node", "least"), nodes.select("node", F.col("node").alias("root"))
     roots = linked(inverted, roots,
-                   _subset_links(lists.where("share > 0")), _possible(nodes),
+                   _subset_links(lists.where(subset)), _possible(nodes),
                    nodes.select("node", F.col("n_shingles").alias("size"), F.col("bits").alias("found")), _close,
                    sets_of_texts(texts, least), PERCENT)
     return named(profiles.drop("bits"), least, roots)

@@ -2,7 +2,7 @@
 
 An Aho-Corasick automaton lists all vocabulary pieces in a word.  For each
 position the best path's score and its number of pieces are carried forward;
-no path is kept.  On equal scores the piece that starts first wins, as in the
+no path is kept, and no position further back than the longest piece.  On equal scores the piece that starts first wins, as in the
 ``tokenizers`` library, and neighbouring unknown characters are one token.
 """
 
@@ -20,7 +20,8 @@ from obsflow.functions.shipping import ship_by_value
 VOCABULARY = "piece_bpe_32k.model"
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
-MEMO_WORDS = 1 << 18
+MEMO_WORDS = 1 << 18       # words that a task remembers before it starts anew,
+MEMO_LETTERS = 64          # each of so many letters at most
 
 
 def read_vocabulary(path: str) -> list[tuple[str, float]]:
@@ -39,25 +40,32 @@ class TokenCounter(dict):
             if piece:
                 self.pieces.add_word(piece, (len(piece), score, i == unknown))
         self.pieces.make_automaton()
+        self.room = 1 + max(len(piece) for piece, _ in vocabulary)
         self.unknown = min(score for _, score in vocabulary) - UNKNOWN_PENALTY
 
-    def __missing__(self, word: str) -> tuple[int, bool, bool]:
-        ends: list[list] = [[] for _ in range(len(word) + 1)]
-        for last, (length, score, unknown) in self.pieces.iter(word):
-            ends[last + 1].append((last + 1 - length, score, unknown))
-        best = [(0.0, 0, False)]
+    def __missing__(self, word: str) -> int:
+        matches = self.pieces.iter(word)  # by their last letter
+        match = next(matches, None)
+        best = [(0.0, 0, False)] * self.room
         for end in range(1, len(word) + 1):
-            found = sorted(ends[end])
+            found = []
+            while match and match[0] == end - 1:
+                length, score, unknown = match[1]
+                found.append((end - length, score, unknown))
+                match = next(matches, None)
+            found.sort()
             if not found or found[-1][0] != end - 1:
                 found.append((end - 1, self.unknown, True))
             top = None
             for start, score, unknown in found:
-                before, count, after_unknown = best[start]
+                before, count, after_unknown = best[start % self.room]
                 if top is None or before + score > top[0]:
                     top = before + score, count + (not (unknown and after_unknown)), unknown
-            best.append(top)
-        self[word] = best[-1][1]
-        return best[-1][1]
+            best[end % self.room] = top
+        count = best[len(word) % self.room][1]
+        if len(word) <= MEMO_LETTERS:
+            self[word] = count
+        return count
 
     def count(self, text: str) -> int:
         if len(self) > MEMO_WORDS:

@@ -3,14 +3,14 @@
 Fixed rules judge the URLs they fit, and so label part of the pages.  The
 paths of each host form a tree of templates, in which segments that vary
 become ``*``.  A template's blocked share is smoothed towards that of the same
-template over all hosts, and branches whose shares don't differ beyond chance
-are judged together.  URLs that no rule fits take the verdict of their
+template over all hosts, and sibling branches whose shares don't differ beyond
+chance are judged together.  URLs that no rule fits take the verdict of their
 template.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from obsflow.llm.shared import join_sized, pinned
@@ -82,28 +82,32 @@ def path_templates(urls: DataFrame) -> DataFrame:
 
 
 def judge_templates(tree: DataFrame) -> DataFrame:
-    """``host, template, blocked_share``: smoothed, with similar branches merged."""
+    """``host, template, blocked_share``: smoothed, with similar siblings merged.
+
+    Siblings are the templates below one parent, few as each holds a least share
+    of it.  By ascending share, each joins the one before unless they differ
+    beyond chance.  Templates without a known URL take the share of all hosts.
+    """
     counts = pinned(tree.groupBy("host", "template").agg(
         F.sum("known").alias("known"), F.sum("blocked").alias("blocked")))
-    share = F.try_divide
     ratio = lambda b, n, prior: (b + SMOOTHING * prior) / (n + SMOOTHING)
     total = counts.agg(F.sum("blocked").alias("b"), F.sum("known").alias("n")).first()
     overall = (total["b"] or 0) / max(total["n"] or 0, 1)
     everywhere = counts.groupBy("template").agg(
         ratio(F.sum("blocked"), F.sum("known"), F.lit(overall)).alias("prior"))
-    hosts = counts.groupBy("host").agg(F.sum("known").alias("host_known"),
-                                       F.sum("blocked").alias("host_blocked"))
-    others, others_blocked = F.col("host_known") - F.col("known"), F.col("host_blocked") - F.col("blocked")
-    pooled = share("host_blocked", "host_known")
-    error = F.sqrt(pooled * (1 - pooled) * (share(F.lit(1), "known") + share(F.lit(1), others)))
-    apart = F.abs(share("blocked", "known") - share(others_blocked, others)) > DIFFERENT * error
-    merged = (F.col("known") > 0) & (others > 0) & ~apart
-    return (counts.join(everywhere, "template").join(hosts, "host")
-            .withColumn("merged", merged)
-            .select("host", "template", ratio(
-                F.when(F.col("merged"), F.col("host_blocked")).otherwise(F.col("blocked")),
-                F.when(F.col("merged"), F.col("host_known")).otherwise(F.col("known")),
-                F.col("prior")).alias("blocked_share")))
+    siblings = ["host", F.regexp_replace("template", "/[^/]*$", ""), F.col("known") > 0]
+    known, blocked, share = F.col("known"), F.col("blocked"), F.try_divide("blocked", "known")
+    rising = Window.partitionBy(*siblings).orderBy(share, "template")
+    known_before, blocked_before = F.lag(known).over(rising), F.lag(blocked).over(rising)
+    pooled = F.try_divide(blocked + blocked_before, known + known_before)
+    error = F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1), known) + F.try_divide(F.lit(1), known_before)))
+    apart = share - F.try_divide(blocked_before, known_before) > DIFFERENT * error
+    branch = counts.withColumn("_apart", F.when(apart, 1).otherwise(0)).withColumn(
+        "_branch", F.sum("_apart").over(rising))
+    together = Window.partitionBy(*siblings, "_branch")
+    return (branch.withColumns({"_b": F.sum("blocked").over(together), "_n": F.sum("known").over(together)})
+            .join(everywhere, "template")
+            .select("host", "template", ratio(F.col("_b"), F.col("_n"), F.col("prior")).alias("blocked_share")))
 
 
 def filter_urls(pages: DataFrame) -> DataFrame:

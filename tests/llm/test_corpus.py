@@ -7,6 +7,7 @@ import itertools
 import math
 import os
 import random
+import tracemalloc
 import unicodedata
 
 import numpy as np
@@ -136,6 +137,20 @@ def test_token_counts_equal_the_library(docs):
         assert row.n_tokens == len(library.encode(TEXTS[row.doc_id] or "", add_special_tokens=False).ids)
 
 
+def test_unbroken_text_is_counted_in_little_memory():
+    pieces = token_counts.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], token_counts.VOCABULARY))
+    library = Tokenizer(models.Unigram(pieces, 0, False))
+    library.pre_tokenizer = pre_tokenizers.Metaspace()
+    counter = token_counts.TokenCounter(pieces)
+    text = "".join(random.Random(1).choices("etaoinshré中", k=200_000))  # made up, without a space
+    tracemalloc.start()
+    n_tokens = counter.count(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n_tokens == len(library.encode(text, add_special_tokens=False).ids)
+    assert peak < 20 * len(text) and not counter
+
+
 def shingles(text):
     found = words("" if text is None else text.encode().lower().decode())
     return {tuple(found[i:i + 5]) for i in range(max(len(found) - 4, 1))} if found else set()
@@ -258,6 +273,18 @@ def test_urls(spark):
         assert row.verdict == verdict if verdict else row.verdict in ("allow", "block")
 
 
+def test_similar_siblings_are_judged_together(spark):
+    # Known and blocked pages by template: two alike, one apart, one unknown, one below another parent.
+    rows = [("/a/x", 40, 36), ("/a/y", 4, 3), ("/a/z", 40, 2), ("/a/new", 0, 0), ("/b/x", 4, 1)]
+    tree = spark.createDataFrame([("h", *r) for r in rows], "host string, template string, known long, blocked long")
+    got = {r.template: r.blocked_share for r in urls.judge_templates(tree).collect()}
+    overall = 42 / 88
+    for template, known, blocked in rows:
+        prior = (blocked + 10 * overall) / (known + 10)
+        together = (44, 39) if template in ("/a/x", "/a/y") else (known, blocked)
+        assert got[template] == pytest.approx((together[1] + 10 * prior) / (together[0] + 10))
+
+
 def test_batches_are_cut_by_length_without_losing_rows(monkeypatch):
     monkeypatch.setattr(shingle_sets, "PART", 10)
     texts = [b"", None, b"abc", b"x" * 35, None, b"y" * 9, b"z" * 9, b""]

@@ -40,7 +40,8 @@ LEXICON_WORDS = 1 << 15    # capacity of the transducer
 CLASSES = 8                # of word counts, per doubling
 LONG_WORD = 100            # letters from which pairs are kept in a heap
 NO_PAIR = 1 << 62
-MEMO_WORDS = 1 << 17       # words that a task remembers before it starts anew
+MEMO_WORDS = 1 << 17       # words that a task remembers before it starts anew,
+MEMO_LETTERS = 1 << 22     # and their letters
 BATCH_BYTES = 4 << 20
 
 
@@ -53,7 +54,6 @@ class WordBpe:
         self.vocab = model["vocab"]
         self.end = model["end_of_word_suffix"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.tokens = {i: t for t, i in (self.vocab | self.special).items()}
         # Rank and merged id of a pair in one integer, so that the least is the best.
         self.pairs = {(self.vocab[a], self.vocab[b]): rank << 32 | self.vocab[a + b]
                       for rank, (a, b) in enumerate(model["merges"])}
@@ -68,7 +68,9 @@ class WordBpe:
             split = split.replace(name, letters)
         self.word = re.compile(split.replace("[[", "[").replace("]]", "]"))
         self.unusual = re.compile("[^\x00-\x1b\x20-\u0239\u0250-\u04ff]")
-        self.normalizer = tokenizers.Tokenizer.from_str(text).normalizer
+        # The library reads the rest of the file without the vocabulary.
+        rest = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": [], "post_processor": None}
+        self.normalizer = tokenizers.Tokenizer.from_str(json.dumps(spec | rest)).normalizer
         self.splitter = tokenizers.pre_tokenizers.Split(tokenizers.Regex(pattern), "removed", True)
         self.marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         # Bytes stand for themselves where printable, else for code points
@@ -165,6 +167,12 @@ class WordBpe:
         return [i for i in ids if i >= 0]
 
 
+def read_tokens(text: str) -> dict[int, str]:
+    """The token of each id in a tokenizer file, special ones included."""
+    spec = json.loads(text)
+    return {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+
+
 def compile_lexicon(entries: dict[bytes, bytes]) -> bytes:
     """A minimal acyclic transducer from words to their ids, as one file.
 
@@ -254,14 +262,15 @@ class Encoder:
     """Encodes texts; ids of pieces are kept, as most occur again."""
 
     def __init__(self, bpe: WordBpe, lexicon: Lexicon) -> None:
-        self.bpe, self.lexicon, self.pieces = bpe, lexicon, {}
+        self.bpe, self.lexicon, self.pieces, self.letters = bpe, lexicon, {}, 0
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
         split = [self.bpe.pieces(t) for t in texts]
-        if len(self.pieces) > MEMO_WORDS:
-            self.pieces = {}
+        if len(self.pieces) > MEMO_WORDS or self.letters > MEMO_LETTERS:
+            self.pieces, self.letters = {}, 0
         new = {p: self.bpe.words(p) for p in set().union(*split).difference(self.pieces)}
+        self.letters += sum(map(len, new))
         words = list(set().union(*new.values()))
         ids = dict(zip(words, self.lexicon.find_all(words), strict=True))
         unseen = [w for w, found in ids.items() if found is None]
@@ -370,7 +379,7 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
         spec = encoded.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches):
-        token = WordBpe(spec.value).tokens.__getitem__
+        token = read_tokens(spec.value).__getitem__
         for batch in batches:
             yield from _sliced(batch, "decoded", lambda rows: [
                 " ".join(map(token, np.frombuffer(ids, "<u4").tolist())) for ids in rows], pa.string())

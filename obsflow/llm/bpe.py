@@ -42,7 +42,7 @@ LONG_WORD = 100            # letters from which pairs are kept in a heap
 NO_PAIR = 1 << 62
 MEMO_WORDS = 1 << 17       # words that a task remembers before it starts anew,
 MEMO_LETTERS = 1 << 22     # and their letters
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 
 
 class WordBpe:
@@ -353,45 +353,67 @@ def publish_lexicon(docs: DataFrame, spec, words: int = LEXICON_WORDS) -> str:
     return name
 
 
+def _encoded(batches, spec, name: str):
+    encoder = Encoder(WordBpe(spec.value), Lexicon(SparkFiles.get(name)))
+    for batch in batches:
+        yield from _sliced(batch, "ids", lambda texts: encoder.encode([t or "" for t in texts]), pa.binary())
+
+
+def _decoded(batches, tokens: dict[int, str]):
+    token = tokens.__getitem__
+    for batch in batches:
+        yield from _sliced(batch, "decoded", lambda rows: [
+            " ".join(map(token, np.frombuffer(ids, "<u4").tolist())) for ids in rows], pa.string())
+
+
+def _schema(df: DataFrame, **changed: str) -> str:
+    return ", ".join(f"`{c}` {changed.get(c, kind)}" for c, kind in df.dtypes)
+
+
+def _read(docs: DataFrame, tokenizer: str):
+    with open(tokenizer, encoding="utf-8") as file:
+        return docs.sparkSession.sparkContext.broadcast(file.read())
+
+
 def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Replace ``text`` by ``ids``: its token ids as little-endian 32-bit integers.
 
     Whole texts are encoded; a null text has no ids.  Special tokens that
-    stand in a text are encoded as such, and none are added.
+    stand in a text are encoded as such, and none are added.  A column
+    ``ids`` of ``docs`` is replaced.
     """
-    with open(tokenizer, encoding="utf-8") as file:
-        spec = docs.sparkSession.sparkContext.broadcast(file.read())
+    spec = _read(docs, tokenizer)
     name = publish_lexicon(docs, spec)
-
-    def run(batches):
-        encoder = Encoder(WordBpe(spec.value), Lexicon(SparkFiles.get(name)))
-        for batch in batches:
-            yield from _sliced(batch, "ids", lambda texts: encoder.encode([t or "" for t in texts]), pa.binary())
-
     renamed = docs.drop("ids").withColumnRenamed("text", "ids")
-    schema = ", ".join(f"`{c}` {'binary' if c == 'ids' else t}" for c, t in renamed.dtypes)
-    return renamed.mapInArrow(run, schema)
+    return renamed.mapInArrow(lambda batches: _encoded(batches, spec, name), _schema(renamed, ids="binary"))
 
 
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
-    """Add ``decoded`` to rows with ``ids``: the tokens, separated by spaces."""
-    with open(tokenizer, encoding="utf-8") as file:
-        spec = encoded.sparkSession.sparkContext.broadcast(file.read())
+    """Add ``decoded`` to rows with ``ids``: the tokens, separated by spaces.
+
+    A column ``decoded`` of ``encoded`` is replaced.
+    """
+    spec = _read(encoded, tokenizer)
+    wanted = encoded.withColumn("decoded", F.col("ids"))
+    return wanted.mapInArrow(lambda batches: _decoded(batches, read_tokens(spec.value)), _schema(wanted, decoded="string"))
+
+
+def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """As ``decode`` of ``encode``, with both in one Python process for each task."""
+    spec = _read(docs, tokenizer)
+    name = publish_lexicon(docs, spec)
 
     def run(batches):
-        token = read_tokens(spec.value).__getitem__
-        for batch in batches:
-            yield from _sliced(batch, "decoded", lambda rows: [
-                " ".join(map(token, np.frombuffer(ids, "<u4").tolist())) for ids in rows], pa.string())
+        encoded = _encoded(batches, spec, name)
+        return _decoded((b.append_column("decoded", b.column("ids")) for b in encoded), read_tokens(spec.value))
 
-    wanted = encoded.withColumn("decoded", F.col("ids"))
-    schema = ", ".join(f"`{c}` {'string' if c == 'decoded' else t}" for c, t in wanted.dtypes)
-    return wanted.mapInArrow(run, schema)
+    renamed = docs.drop("ids", "decoded").withColumnRenamed("text", "ids")
+    return renamed.mapInArrow(run, f"{_schema(renamed, ids='binary')}, decoded string")
 
 
 def token_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Token count and digests of the ids and of the text decoded from them."""
-    return decode(encode(docs, tokenizer), tokenizer).select(
+    return round_trip(docs, tokenizer).select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

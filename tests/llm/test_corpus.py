@@ -120,6 +120,13 @@ def test_tokens_equal_the_library(docs, tokenizer):
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_round_trip_equals_both_steps(docs, tokenizer):
+    apart = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
+    together = bpe.round_trip(docs.withColumn("decoded", F.lit(1)), tokenizer)
+    assert together.columns == apart.columns
+    assert sorted(map(repr, together.collect())) == sorted(map(repr, apart.collect()))
+
+
 def test_decomposed_letters_equal_the_library(spark, tokenizer):
     # Made up for the test: letters as base and combining marks.
     texts = [unicodedata.normalize("NFD", t) for t in ("Tiếng Việt, (Việt). Đẹp!", "Été, déjà: «ΐ»", "Ạ́,b")]

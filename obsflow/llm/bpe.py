@@ -40,8 +40,9 @@ LEXICON_WORDS = 1 << 15    # capacity of the transducer
 CLASSES = 8                # of word counts, per doubling
 LONG_WORD = 100            # letters from which pairs are kept in a heap
 NO_PAIR = 1 << 62
-MEMO_WORDS = 1 << 17       # words that a task remembers before it starts anew,
-MEMO_LETTERS = 1 << 22     # and their letters
+MEMO_WORDS = 1 << 17       # words that a task counts before it passes them on
+MEMO_PIECES = 1 << 19      # encoded pieces that a task remembers before it starts anew,
+MEMO_LETTERS = 1 << 23     # and their letters
 BATCH_BYTES = 1 << 20
 
 
@@ -267,7 +268,7 @@ class Encoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
         split = [self.bpe.pieces(t) for t in texts]
-        if len(self.pieces) > MEMO_WORDS or self.letters > MEMO_LETTERS:
+        if len(self.pieces) > MEMO_PIECES or self.letters > MEMO_LETTERS:
             self.pieces, self.letters = {}, 0
         new = {p: self.bpe.words(p) for p in set().union(*split).difference(self.pieces)}
         self.letters += sum(map(len, new))

@@ -5,8 +5,11 @@ import io
 import os
 import tarfile
 
+import pytest
+
 from conftest import data_dir
 from deliveries import VALID_CSV, sidecar
+from obsflow import jobs
 from obsflow.operators.series import latest_observation_per_series
 from obsflow.plans.load import Delivery, load
 from obsflow.schemas import TABLES
@@ -69,6 +72,17 @@ def test_route_and_notifications(spark):
     assert got["m4"] == (None, None, None, False)
 
 
+@pytest.mark.parametrize("job,column", [(jobs.dedup_notifications, "receipts")])
+def test_queue_table_may_be_a_folder_of_files(spark, scratch, job, column):
+    # made-up messages; the second is delivered twice
+    body = '{"Records": [{"eventName": "ObjectCreated:Put", "s3": {"object": {"key": "1.tar.gz"}}}]}'
+    rows = [(m, dt.datetime(2024, 1, day), 1, body) for m, day in [("m1", 1), ("m2", 2), ("m2", 3)]]
+    (spark.createDataFrame(rows, TABLES["queue_messages"]).repartition(3)
+     .write.parquet(os.path.join(scratch, "queue_messages.parquet")))
+    found = sorted((r.message_id, r[column]) for r in job(spark, scratch).collect())
+    assert found == [("m1", 1), ("m2", 2)]
+
+
 def _spool(root: str, archives: list[tuple[str, bytes, int]]) -> str:
     spool = os.path.join(root, "spool")
     os.makedirs(os.path.join(spool, "bucket"), exist_ok=True)

@@ -72,7 +72,7 @@ def test_route_and_notifications(spark):
     assert got["m4"] == (None, None, None, False)
 
 
-@pytest.mark.parametrize("job,column", [(jobs.dedup_notifications, "receipts")])
+@pytest.mark.parametrize("job,column", [(jobs.filter_notifications, "archive_key"), (jobs.dedup_notifications, "receipts")])
 def test_queue_table_may_be_a_folder_of_files(spark, scratch, job, column):
     # made-up messages; the second is delivered twice
     body = '{"Records": [{"eventName": "ObjectCreated:Put", "s3": {"object": {"key": "1.tar.gz"}}}]}'
@@ -80,7 +80,8 @@ def test_queue_table_may_be_a_folder_of_files(spark, scratch, job, column):
     (spark.createDataFrame(rows, TABLES["queue_messages"]).repartition(3)
      .write.parquet(os.path.join(scratch, "queue_messages.parquet")))
     found = sorted((r.message_id, r[column]) for r in job(spark, scratch).collect())
-    assert found == [("m1", 1), ("m2", 2)]
+    assert found == ([("m1", 1), ("m2", 2)] if column == "receipts" else
+                     [("m1", "1.tar.gz"), ("m2", "1.tar.gz"), ("m2", "1.tar.gz")])
 
 
 def _spool(root: str, archives: list[tuple[str, bytes, int]]) -> str:

@@ -146,3 +146,13 @@ def test_rejected_archives_keep_their_triggers_over_a_restart(spark, scratch):
     copies = spark.read.parquet(f"{out}/stage/v*/rejects.parquet").collect()
     assert {r.archive_key: bytes(r.content) for r in copies} == {
         k: v for k, v in archives.items() if k not in ("2.tar.gz", "6.tar.gz")}
+
+
+def test_validation_takes_many_archives_per_trigger(spark, scratch):
+    good = _tar({"./a.csv": VALID_CSV, "./a.json": sidecar()})
+    spool = _spool(scratch, [(f"{i}.tar.gz", good, 1_700_000_000 + i) for i in range(3)])
+    out = os.path.join(scratch, "out")
+    S.start_stream_validate(spark, spool, data_dir("sf0.001"), out).awaitTermination()
+    found = spark.read.parquet(f"{out}/verdicts").collect()
+    assert sorted((r.archive_key, r.file, r.ok, r.batch) for r in found) == [
+        (f"{i}.tar.gz", "a.csv", True, 0) for i in range(3)]

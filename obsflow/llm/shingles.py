@@ -21,14 +21,14 @@ def scramble(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def by_length(batches, size: int = PART):
+def by_length(batches, size: int | None = None):
     """Cut batches whose second column holds texts into parts of few bytes.
 
     What is made of a part is several times its size, so a task's memory
     follows its longest text, not the number of rows in a batch.
     """
     for batch in batches:
-        part = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy().astype(np.int64)) // size
+        part = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy().astype(np.int64)) // (size or PART)
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
         for start, end in itertools.pairwise(cuts):
             if start < end:

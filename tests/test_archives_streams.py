@@ -156,3 +156,17 @@ def test_validation_takes_many_archives_per_trigger(spark, scratch):
     found = spark.read.parquet(f"{out}/verdicts").collect()
     assert sorted((r.archive_key, r.file, r.ok, r.batch) for r in found) == [
         (f"{i}.tar.gz", "a.csv", True, 0) for i in range(3)]
+
+
+def test_several_archives_per_trigger_load_like_one_at_a_time(spark, scratch):
+    later = VALID_CSV.replace("-0.11", "7.5")
+    archives = [(key, _tar({"./a.csv": csv, "./a.json": sidecar()}), 1_700_000_000 + i) for i, (key, csv) in enumerate(
+        [("1.tar.gz", VALID_CSV), ("df.2.tar.gz", later), ("3.tar.gz", VALID_CSV)])]
+    spool = _spool(scratch, archives)
+    found = []
+    for n, triggers in ((1, 3), (10, 1)):
+        out = os.path.join(scratch, f"out{n}")
+        S.start_stream_load(spark, spool, data_dir("sf0.001"), out, track_latest=True, archives=n).awaitTermination()
+        assert S._last_applied(spark, S.StreamOutput(out)) == triggers - 1
+        found.append([sorted(map(str, df.collect())) for df in (*S.final_tables(spark, out), S.final_latest(spark, out))])
+    assert found[0] == found[1]

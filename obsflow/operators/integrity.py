@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from obsflow.functions.timefmt import utc_text
+from obsflow.operators.sequence import parts
 from obsflow.schemas import STORED_TABLES, TABLES, UNIQUE_KEYS
 from obsflow.sources.tables import Store
 
@@ -54,16 +55,19 @@ def check_unique_keys(store: Store) -> DataFrame:
     """``(table_name, key_columns, key_text, n)`` per key value held twice.
 
     Exact duplicate rows count as repeats.  Grouping on the key shuffles each
-    table once per key; partial counts combine on the map side.
+    table once per key.  Observations are dealt out by key first: nearly all
+    keys are unique, so counts would not combine before the shuffle.
     """
-    parts = []
+    found = []
     for name, cols in UNIQUE_KEYS:
         df = store.table(name)
+        if name == "observation":
+            df = df.select(*cols).repartition(parts(df), *cols)
         rep = (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1))
-        parts.append(rep.select(F.lit(name).alias("table_name"),
+        found.append(rep.select(F.lit(name).alias("table_name"),
                                 F.lit(",".join(cols)).alias("key_columns"),
                                 key_text(rep, cols).alias("key_text"), "n"))
-    return _union(parts)
+    return _union(found)
 
 
 def _orphans(child: DataFrame, table: str, fk: str, cols: list[str],

@@ -2,14 +2,24 @@
 
 from conftest import data_dir
 
-from obsflow.operators import series
-from obsflow.sources.tables import read_table
+from obsflow.operators import integrity, sequence, series
+from obsflow.sources.tables import read_store, read_table
 
 
 def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_large_tables_are_grouped_in_more_parts(spark, monkeypatch):
+    store = read_store(spark, data_dir("sf0.001"))
+    before = {tuple(r) for r in integrity.check_unique_keys(store).collect()}
+    monkeypatch.setattr(sequence, "ROWS_PER_PART", 100)
+    n = store.observation.count() // 100 + 1
+    found = integrity.check_unique_keys(store)
+    assert f", {n}), REPARTITION_BY_NUM" in plan(found)
+    assert {tuple(r) for r in found.collect()} == before
+
+
 def test_rounds_of_a_fit_start_from_the_one_before(spark):
     observation = read_table(spark, data_dir("sf0.001"), "observation")
     assert "Aggregate" not in plan(series.sigma_clipped_velocity(observation))

@@ -1,8 +1,9 @@
 """Work per task stays the same as tables grow, and so do results."""
 
 from conftest import data_dir
+from pyspark.sql import functions as F
 
-from obsflow.operators import integrity, sequence, series
+from obsflow.operators import integrity, merge, sequence, series
 from obsflow.sources.tables import read_store, read_table
 
 
@@ -18,6 +19,8 @@ def test_large_tables_are_grouped_in_more_parts(spark, monkeypatch):
     found = integrity.check_unique_keys(store)
     assert f", {n}), REPARTITION_BY_NUM" in plan(found)
     assert {tuple(r) for r in found.collect()} == before
+    rows = store.observation.limit(5).withColumns({"order": merge.stored_order(), "row": F.lit(1)})
+    assert f", {n}), REPARTITION_BY_NUM" in plan(merge.upsert_observations(store.observation, rows))
 
 
 def test_rounds_of_a_fit_start_from_the_one_before(spark):

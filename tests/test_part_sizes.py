@@ -1,9 +1,13 @@
 """Work per task stays the same as tables grow, and so do results."""
 
+import statistics
+
 from conftest import data_dir
 from pyspark.sql import functions as F
 
 from obsflow.operators import integrity, merge, sequence, series
+from obsflow.plans.load import Delivery
+from obsflow.sources import deliveries
 from obsflow.sources.tables import read_store, read_table
 
 
@@ -23,6 +27,15 @@ def test_large_tables_are_grouped_in_more_parts(spark, monkeypatch):
     assert f", {n}), REPARTITION_BY_NUM" in plan(merge.upsert_observations(store.observation, rows))
 
 
+def test_large_deliveries_are_checked_in_more_parts(spark, monkeypatch):
+    files = read_table(spark, data_dir("sf0.001"), "delivery_files")
+    monkeypatch.setattr(deliveries, "PART_BYTES", 1000)
+    delivery = Delivery(files)
+    assert delivery.partitions == files.agg(F.sum("length")).first()[0] // 1000 + 1 > 8
+    assert delivery.units.rdd.getNumPartitions() == delivery.partitions
+    assert Delivery(files.limit(0)).partitions == 1
+
+
 def test_rounds_of_a_fit_start_from_the_one_before(spark):
     observation = read_table(spark, data_dir("sf0.001"), "observation")
     assert "Aggregate" not in plan(series.sigma_clipped_velocity(observation))

@@ -39,3 +39,14 @@ def test_large_deliveries_are_checked_in_more_parts(spark, monkeypatch):
 def test_rounds_of_a_fit_start_from_the_one_before(spark):
     observation = read_table(spark, data_dir("sf0.001"), "observation")
     assert "Aggregate" not in plan(series.sigma_clipped_velocity(observation))
+
+
+def test_ranks_and_medians_of_groups_that_lie_in_many_parts(spark):
+    rows = [(g, float(i * 7 % 5)) for g, n in (("a", 1), ("b", 2), ("c", 60), ("d", 61)) for i in range(n)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(3)
+    expected = {g: statistics.median(v for k, v in rows if k == g) for g in "abcd"}
+    assert dict(map(tuple, sequence.exact_median(df, ["g"], "v").collect())) == expected
+    ids = spark.range(1000).select((F.col("id") % 3).alias("g"), "id")
+    ranked = sequence.rank_within(ids, ["g"], ["id"], partitions=7)
+    assert "Window" not in plan(ranked)
+    assert all(r["rank"] == r["id"] // 3 + 1 for r in ranked.collect())

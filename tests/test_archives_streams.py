@@ -170,3 +170,25 @@ def test_several_archives_per_trigger_load_like_one_at_a_time(spark, scratch):
         assert S._last_applied(spark, S.StreamOutput(out)) == triggers - 1
         found.append([sorted(map(str, df.collect())) for df in (*S.final_tables(spark, out), S.final_latest(spark, out))])
     assert found[0] == found[1]
+
+
+def test_triggers_write_only_what_their_archive_changes(spark, scratch, monkeypatch):
+    later = VALID_CSV.replace("-0.11", "7.5")
+    short = "".join(VALID_CSV.splitlines(keepends=True)[:3])
+    archives = [(key, _tar({"./a.csv": csv, "./a.json": sidecar(site=site)}), 1_700_000_000 + i)
+                for i, (key, csv, site) in enumerate([("1.tar.gz", VALID_CSV, "TST1"), ("2.tar.gz", VALID_CSV, "TST2"),
+                                                      ("df.3.tar.gz", short, "TST1"), ("4.tar.gz", later, "TST2"),
+                                                      ("5.tar.gz", later, "TST0")])]
+    spool = _spool(scratch, archives)
+    found = []
+    for every in (1000, 2):
+        monkeypatch.setattr(S, "FOLD", every)
+        out = os.path.join(scratch, f"out{every}")
+        S.start_stream_load(spark, spool, data_dir("sf0.001"), out, track_latest=True).awaitTermination()
+        written = [spark.read.parquet(f"{S.StreamOutput(out).stage(v)}/observation.parquet").count() for v in range(5)]
+        assert written == [7, 7, 2, 7, 7]
+        found.append([sorted(map(str, df.collect())) for df in (*S.final_tables(spark, out), S.final_latest(spark, out))])
+        assert found[-1][2] == sorted(map(str, latest_observation_per_series(S.final_tables(spark, out)[0])
+                                          .withColumnRenamed("time", "latest_time").collect()))
+    assert S._versions(spark, S.StreamOutput(out), "folded") == [-1, 1, 3]
+    assert found[0] == found[1]

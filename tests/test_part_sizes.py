@@ -5,8 +5,9 @@ import statistics
 from conftest import data_dir
 from pyspark.sql import functions as F
 
-from obsflow.operators import integrity, merge, sequence, series
-from obsflow.plans.load import Delivery
+from obsflow.operators import checks, integrity, merge, sequence, series
+from obsflow.plans import export
+from obsflow.plans.load import Delivery, materialize
 from obsflow.sources import deliveries
 from obsflow.sources.tables import read_store, read_table
 
@@ -50,3 +51,18 @@ def test_ranks_and_medians_of_groups_that_lie_in_many_parts(spark):
     ranked = sequence.rank_within(ids, ["g"], ["id"], partitions=7)
     assert "Window" not in plan(ranked)
     assert all(r["rank"] == r["id"] // 3 + 1 for r in ranked.collect())
+
+
+def test_records_are_left_out_before_their_fields_are_read(spark):
+    units = Delivery(read_table(spark, data_dir("sf0.001"), "delivery_files")).units
+    filters = [line for line in plan(checks.typed_records(units)).splitlines() if " Filter " in line]
+    assert filters and not any("regexp_extract" in line for line in filters)
+
+
+def test_days_of_written_deliveries_are_put_in_order_once(spark, monkeypatch, scratch):
+    lines = []
+    monkeypatch.setattr(export, "write_lines", lambda df, order: lines.append(df))
+    store = read_store(spark, data_dir("sf0.001"))
+    rows = materialize(export.sort_out(store)).filter("reason is null")
+    export.write_deliveries(rows, export.first_sites(store.site), scratch)
+    assert "Window" not in plan(lines[0])

@@ -59,6 +59,12 @@ def test_records_are_left_out_before_their_fields_are_read(spark):
     assert filters and not any("regexp_extract" in line for line in filters)
 
 
+def test_interpolation_deals_rows_out_once_and_joins_none(spark):
+    steps = plan(series.daily_interpolation(read_table(spark, data_dir("sf0.001"), "observation")))
+    assert "Join" not in steps and "ExistingRDD" not in steps
+    assert steps.count("Exchange ") == 2
+
+
 def test_days_of_written_deliveries_are_put_in_order_once(spark, monkeypatch, scratch):
     lines = []
     monkeypatch.setattr(export, "write_lines", lambda df, order: lines.append(df))

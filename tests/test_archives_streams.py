@@ -192,3 +192,15 @@ def test_triggers_write_only_what_their_archive_changes(spark, scratch, monkeypa
                                           .withColumnRenamed("time", "latest_time").collect()))
     assert S._versions(spark, S.StreamOutput(out), "folded") == [-1, 1, 3]
     assert found[0] == found[1]
+
+
+def test_hand_off_numbers_archives_and_goes_on_after_a_restart(spark, scratch):
+    blob = _tar({"a.csv": VALID_CSV})
+    given = [("b.tar.gz", blob, 1_000_000), ("df.a.tar.gz", blob, 1_000_001), ("c.tar.gz", b"not an archive", 1_000_002)]
+    for archives in (given[:2], given[2:], []):
+        spool = _spool(f"{scratch}/spool", archives)
+        S.start_spool_handoff(spark, spool, f"{scratch}/out").awaitTermination()
+    assert sorted(os.listdir(f"{scratch}/out/handed"))[-3:] == [f"{n:010d}.json" for n in range(3)]
+    rows = S.handed_on(spark, f"{scratch}/out").orderBy("seq").collect()
+    assert [(r.archive_key, r.seq, int(r.modified.timestamp()), r.length, r["mode"]) for r in rows] == [
+        (key, n, at, len(data), "sync" if key.startswith("df.") else "upsert") for n, (key, data, at) in enumerate(given, 1)]
